@@ -1,0 +1,1010 @@
+"""LambdaMART: boosted regression trees with the LambdaRank NDCG objective.
+
+The learner is data-parallel in the way histogram boosting is usually
+distributed, written with DataFrame operations:
+
+* Training rows are binned on approximate quantile cut points of each
+  feature, hash-partitioned by session so that every session (ranking group)
+  lies whole in one partition, and persisted. Lineage is cut with
+  ``checkpoint()`` in the shared checkpoint folder every few rounds.
+* Each round, one ``mapInArrow`` pass adds the previous tree to every
+  candidate's score, measures validation NDCG, and recomputes the LambdaRank
+  gradient ``g`` and weight ``h`` of every training candidate, session by
+  session, with vectorised NumPy. The pass emits the new state rows plus a
+  few message rows (NDCG partial sums, histograms or trees), so one Spark job
+  serves the whole round.
+* Trees grow best-first in batches of leaves from gradient histograms per
+  (fit, leaf, feature, bin). With several partitions, each batch is one
+  ``mapInArrow`` pass building partial histograms per partition and a
+  ``groupBy(fit, leaf).applyInPandas`` merging them; only merged histograms
+  of the leaves being split reach the driver, which picks the splits. When
+  the training rows fit in one partition (partitions are sized by row
+  count), the round's pass grows the trees itself, with histogram
+  subtraction, and sends back finished trees.
+* Many fits (grid points, seeds, labels) share every pass, so tuning a
+  whole grid costs about as many Spark jobs as one fit.
+
+Pairs follow the usual truncation: within a session, a pair (i, j) with
+``y_i > y_j`` counts when either candidate ranks in the top ``truncation``
+by current score, so a session of n candidates gives at most
+``truncation * n`` pairs rather than all n^2 / 2.
+
+The policy follows common LightGBM settings: trees grow best-first up to
+``num_leaves`` leaves, a child needs ``min_child_samples`` rows, rows are
+re-drawn with probability ``bagging_fraction`` every ``bagging_freq`` trees,
+``feature_fraction`` of the features is drawn per tree, and leaf values are
+Newton steps ``sum(g) / (sum(h) + reg_lambda)``.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shelfrank.session import shared_dir, ship_package
+from shelfrank.sources.schemas import CONTENT, SESSION
+
+# Bins per feature; at most 256 so that a bin fits in one byte.
+MAX_BIN = 64
+MIN_SUM_HESSIAN = 1e-3
+ROWS_PER_PARTITION = 250_000
+CHECKPOINT_EVERY = 10
+
+
+@dataclass(frozen=True)
+class BoostParams:
+    """Controls of one boosted ranker."""
+
+    num_leaves: int = 31
+    learning_rate: float = 0.05
+    n_estimators: int = 100
+    feature_fraction: float = 0.8
+    bagging_fraction: float = 0.8
+    bagging_freq: int = 5
+    min_child_samples: int = 20
+    reg_lambda: float = 0.0
+    seed: int = 42
+    truncation: int = 30
+    sigma: float = 1.0
+    max_depth: int = 16
+
+
+@dataclass(frozen=True)
+class FitSpec:
+    """One model to train: its label, controls and optional early stopping."""
+
+    label: str
+    params: BoostParams
+    patience: int | None = None
+    eval_k: int = 10
+
+
+@dataclass
+class Tree:
+    """A binary tree over binned features; ``bin <= threshold`` goes left."""
+
+    feature: list[int] = field(default_factory=lambda: [-1])
+    threshold: list[int] = field(default_factory=lambda: [0])
+    left: list[int] = field(default_factory=lambda: [-1])
+    right: list[int] = field(default_factory=lambda: [-1])
+    value: list[float] = field(default_factory=lambda: [0.0])
+    depth: list[int] = field(default_factory=lambda: [0])
+
+    def split(self, node: int, feature: int, threshold: int) -> tuple[int, int]:
+        left, right = len(self.feature), len(self.feature) + 1
+        for _ in range(2):
+            self.feature.append(-1)
+            self.threshold.append(0)
+            self.left.append(-1)
+            self.right.append(-1)
+            self.value.append(0.0)
+            self.depth.append(self.depth[node] + 1)
+        self.feature[node], self.threshold[node] = feature, threshold
+        self.left[node], self.right[node] = left, right
+        return left, right
+
+    def arrays(self) -> tuple[np.ndarray, ...]:
+        return (
+            np.asarray(self.feature, dtype=np.int32),
+            np.asarray(self.threshold, dtype=np.int32),
+            np.asarray(self.left, dtype=np.int32),
+            np.asarray(self.right, dtype=np.int32),
+            np.asarray(self.value, dtype=np.float64),
+        )
+
+    @property
+    def n_splits(self) -> int:
+        return sum(1 for f in self.feature if f >= 0)
+
+
+def route(arrays: tuple[np.ndarray, ...], bins: np.ndarray) -> np.ndarray:
+    """Node reached by every row (a leaf for a finished tree)."""
+    feature, threshold, left, right, _ = arrays
+    node = np.zeros(bins.shape[0], dtype=np.int32)
+    while True:
+        f = feature[node]
+        inner = f >= 0
+        if not inner.any():
+            return node
+        idx = np.nonzero(inner)[0]
+        go_left = bins[idx, f[idx]] <= threshold[node[idx]]
+        node[idx] = np.where(go_left, left[node[idx]], right[node[idx]])
+
+
+def tree_output(arrays: tuple[np.ndarray, ...], bins: np.ndarray) -> np.ndarray:
+    return arrays[4][route(arrays, bins)]
+
+
+@dataclass
+class BinnedFeatures:
+    """Feature names and the cut points that turn values into bins."""
+
+    names: list[str]
+    cuts: list[np.ndarray]
+
+    def n_bins(self) -> np.ndarray:
+        return np.asarray([len(c) + 1 for c in self.cuts], dtype=np.int64)
+
+    def bin_matrix(self, pdf: pd.DataFrame) -> np.ndarray:
+        out = np.empty((len(pdf), len(self.names)), dtype=np.int16)
+        for k, (name, cut) in enumerate(zip(self.names, self.cuts)):
+            x = pdf[name].to_numpy(dtype=np.float64, na_value=np.nan)
+            out[:, k] = np.searchsorted(cut, x, side="left")
+        return out
+
+
+def fit_bins(frame: DataFrame, features: Sequence[str], max_bin: int = MAX_BIN) -> BinnedFeatures:
+    """Quantile cut points per feature from one distributed sketch pass."""
+    probs = [i / max_bin for i in range(1, max_bin)]
+    cols = [F.col(f).cast("double").alias(f) for f in features]
+    quantiles = frame.select(*cols).approxQuantile(list(features), probs, 1.0 / (4 * max_bin))
+    cuts = [np.unique(np.asarray([q for q in qs if q is not None and not math.isnan(q)])) for qs in quantiles]
+    return BinnedFeatures(list(features), cuts)
+
+
+@dataclass
+class RankerModel:
+    """Trees of one or more fits over shared binned features."""
+
+    bins: BinnedFeatures
+    fits: list[FitSpec]
+    trees: list[list[Tree]]
+    best_round: list[int]
+    history: list[list[float]]
+
+    def used_trees(self, i: int) -> list[Tree]:
+        return self.trees[i][: self.best_round[i]]
+
+    def split_counts(self, i: int) -> np.ndarray:
+        counts = np.zeros(len(self.bins.names), dtype=np.int64)
+        for tree in self.used_trees(i):
+            for f in tree.feature:
+                if f >= 0:
+                    counts[f] += 1
+        return counts
+
+
+def _splitmix(x: np.ndarray) -> np.ndarray:
+    z = x.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return z ^ (z >> np.uint64(31))
+
+
+def in_bag(rid: np.ndarray, params: BoostParams, round_no: int) -> np.ndarray:
+    """Seeded Bernoulli draw per row, re-drawn every ``bagging_freq`` rounds."""
+    if params.bagging_fraction >= 1.0 or params.bagging_freq <= 0:
+        return np.ones(rid.shape[0], dtype=bool)
+    epoch = (round_no - 1) // params.bagging_freq
+    with np.errstate(over="ignore"):
+        key = rid.astype(np.uint64) ^ _splitmix(np.uint64(params.seed * 1_000_003 + epoch))
+        u = (_splitmix(key) >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+    return u < params.bagging_fraction
+
+
+def feature_mask(n_features: int, params: BoostParams, round_no: int) -> np.ndarray:
+    """Features a tree may split on: a seeded ``feature_fraction`` draw."""
+    if params.feature_fraction >= 1.0:
+        return np.ones(n_features, dtype=bool)
+    k = max(1, int(round(params.feature_fraction * n_features)))
+    rng = np.random.default_rng([params.seed, round_no])
+    mask = np.zeros(n_features, dtype=bool)
+    mask[rng.choice(n_features, size=k, replace=False)] = True
+    return mask
+
+
+# ---------------------------------------------------------------- sessions
+
+
+@dataclass
+class SessionLayout:
+    """Rows of one partition grouped by session, with truncated pair slots.
+
+    ``pair_a`` / ``pair_b`` index positions of the score-sorted order: every
+    pair of positions p < q in one session with p < truncation. The slots
+    depend only on session sizes, so they are built once per pass and reused
+    for every fit.
+    """
+
+    code: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    tie: np.ndarray
+    pair_a: np.ndarray
+    pair_b: np.ndarray
+    pair_session: np.ndarray
+
+    @staticmethod
+    def build(session_codes: np.ndarray, tie: np.ndarray, truncation: int) -> SessionLayout:
+        uniq, code = np.unique(session_codes, return_inverse=True)
+        code = code.astype(np.int64)
+        sizes = np.bincount(code, minlength=len(uniq)).astype(np.int64)
+        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
+        top = np.minimum(sizes, truncation)
+        a_pos = _ragged_arange(top)
+        a_sess = np.repeat(np.arange(len(sizes)), top)
+        partners = sizes[a_sess] - 1 - a_pos
+        pa = np.repeat(starts[a_sess] + a_pos, partners)
+        pb = pa + 1 + _ragged_arange(partners)
+        ps = np.repeat(a_sess, partners)
+        return SessionLayout(code, starts, sizes, np.asarray(tie, np.int64), pa, pb, ps)
+
+    def order(self, score: np.ndarray) -> np.ndarray:
+        """Row indices by session, score descending, item id ascending."""
+        return np.lexsort((self.tie, -score, self.code))
+
+    def positions(self) -> np.ndarray:
+        """1-based rank of each slot of the sorted order within its session."""
+        sess_of_slot = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        return np.arange(sess_of_slot.shape[0]) - self.starts[sess_of_slot] + 1
+
+
+def _ragged_arange(counts: np.ndarray) -> np.ndarray:
+    counts = np.asarray(counts, dtype=np.int64)
+    total = int(counts.sum())
+    if total == 0:
+        return np.zeros(0, dtype=np.int64)
+    ends = np.cumsum(counts)
+    return np.arange(total, dtype=np.int64) - np.repeat(ends - counts, counts)
+
+
+def ideal_dcg(layout: SessionLayout, y: np.ndarray, k: int, exponential: bool) -> np.ndarray:
+    """Per-session ideal DCG@k with gain ``2^y - 1`` or ``y``."""
+    order = np.lexsort((-y, layout.code))
+    pos = layout.positions()
+    ys = y[order]
+    gain = (np.power(2.0, ys) - 1.0) if exponential else ys
+    keep = pos <= k
+    disc = 1.0 / np.log2(pos + 1.0)
+    sess = layout.code[order]
+    return np.bincount(sess[keep], weights=(gain * disc)[keep], minlength=len(layout.sizes))
+
+
+def inverse_ideal_dcg(layout: SessionLayout, y: np.ndarray, truncation: int) -> np.ndarray:
+    idcg = ideal_dcg(layout, y, truncation, exponential=True)
+    safe = np.where(idcg > 0, idcg, 1.0)
+    return np.where(idcg > 0, 1.0 / safe, 0.0)
+
+
+def lambda_gradients(
+    layout: SessionLayout,
+    y: np.ndarray,
+    score: np.ndarray,
+    inv_idcg: np.ndarray,
+    sigma: float = 1.0,
+) -> tuple[np.ndarray, np.ndarray]:
+    """LambdaRank gradient (ascent direction) and weight of every row."""
+    n = y.shape[0]
+    order = layout.order(score)
+    pos = layout.positions()
+    a, b = order[layout.pair_a], order[layout.pair_b]
+    ya, yb = y[a], y[b]
+    keep = ya != yb
+    a, b, ya, yb = a[keep], b[keep], ya[keep], yb[keep]
+    ra = pos[layout.pair_a][keep].astype(np.float64)
+    rb = pos[layout.pair_b][keep].astype(np.float64)
+    sess = layout.pair_session[keep]
+    a_better = ya > yb
+    i = np.where(a_better, a, b)
+    j = np.where(a_better, b, a)
+    ri = np.where(a_better, ra, rb)
+    rj = np.where(a_better, rb, ra)
+    yi = np.maximum(ya, yb)
+    yj = np.minimum(ya, yb)
+    d = np.abs((np.power(2.0, yi) - np.power(2.0, yj)) * (1.0 / np.log2(1.0 + ri) - 1.0 / np.log2(1.0 + rj)))
+    d = d * inv_idcg[sess]
+    diff = np.clip(sigma * (score[i] - score[j]), -50.0, 50.0)
+    p = 1.0 / (1.0 + np.exp(diff))
+    gw = sigma * p * d
+    hw = sigma * sigma * p * (1.0 - p) * d
+    g = np.bincount(i, weights=gw, minlength=n) - np.bincount(j, weights=gw, minlength=n)
+    h = np.bincount(i, weights=hw, minlength=n) + np.bincount(j, weights=hw, minlength=n)
+    return g, h
+
+
+def session_ndcg_sums(layout: SessionLayout, y: np.ndarray, score: np.ndarray, k: int) -> tuple[float, int]:
+    """Sum of per-session NDCG@k (linear gain, tied scores share their mean
+    label) over sessions with a positive label sum and more than one row."""
+    order = np.lexsort((-score, layout.code))
+    ys, ss, sess = y[order], score[order], layout.code[order]
+    new_run = np.ones(ys.shape[0], dtype=bool)
+    new_run[1:] = (sess[1:] != sess[:-1]) | (ss[1:] != ss[:-1])
+    run_id = np.cumsum(new_run) - 1
+    run_sum = np.bincount(run_id, weights=ys)
+    run_len = np.bincount(run_id)
+    gain = (run_sum / run_len)[run_id]
+    pos = layout.positions()
+    keep = pos <= k
+    dcg = np.bincount(sess[keep], weights=(gain / np.log2(pos + 1.0))[keep], minlength=len(layout.sizes))
+    idcg = ideal_dcg(layout, y, k, exponential=False)
+    ysum = np.bincount(layout.code, weights=y, minlength=len(layout.sizes))
+    ok = (ysum != 0) & (layout.sizes > 1) & (idcg > 0)
+    safe = np.where(ok, idcg, 1.0)
+    return float(np.sum((dcg / safe)[ok])), int(ok.sum())
+
+
+# ---------------------------------------------------------------- tree growth
+
+
+@dataclass
+class BinLayout:
+    """Where each feature's bins sit in a flat histogram."""
+
+    n_bins: np.ndarray
+    offsets: np.ndarray
+    feature_of_bin: np.ndarray
+    last_of_feature: np.ndarray
+
+    @staticmethod
+    def of(n_bins: np.ndarray) -> BinLayout:
+        offsets = np.concatenate([[0], np.cumsum(n_bins)]).astype(np.int64)
+        feature_of_bin = np.repeat(np.arange(len(n_bins)), n_bins)
+        last = np.zeros(int(offsets[-1]), dtype=bool)
+        last[offsets[1:] - 1] = True
+        return BinLayout(np.asarray(n_bins), offsets, feature_of_bin, last)
+
+    @property
+    def total(self) -> int:
+        return int(self.offsets[-1])
+
+    def histogram(self, flat: np.ndarray, g: np.ndarray, h: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """(3, total) sums of g, h and row counts per feature bin over ``rows``."""
+        n_features = flat.shape[1]
+        idx = flat[rows].ravel()
+        hg = np.bincount(idx, weights=np.repeat(g[rows], n_features), minlength=self.total)
+        hh = np.bincount(idx, weights=np.repeat(h[rows], n_features), minlength=self.total)
+        hc = np.bincount(idx, minlength=self.total).astype(np.float64)
+        return np.stack([hg, hh, hc])
+
+
+@dataclass
+class Split:
+    gain: float
+    feature: int
+    threshold: int
+    left: tuple[float, float, float]
+    total: tuple[float, float, float]
+
+
+def best_split(hist: np.ndarray, layout: BinLayout, allowed: np.ndarray, params: BoostParams) -> Split | None:
+    """Highest-gain split of one leaf's histogram, or ``None``.
+
+    ``allowed`` masks the features the tree may use. A split leaves bins up
+    to the threshold on the left; both children need ``min_child_samples``
+    rows and some hessian.
+    """
+    first = layout.offsets[1]
+    total = hist[:, :first].sum(axis=1)
+    csum = np.cumsum(hist, axis=1)
+    seg_start = layout.offsets[layout.feature_of_bin]
+    prev = np.where(seg_start > 0, csum[:, np.maximum(seg_start - 1, 0)], 0.0)
+    left = csum - prev
+    right = total[:, None] - left
+    lam = params.reg_lambda
+    ok = allowed[layout.feature_of_bin] & ~layout.last_of_feature
+    ok &= (left[2] >= params.min_child_samples) & (right[2] >= params.min_child_samples)
+    ok &= (left[1] >= MIN_SUM_HESSIAN) & (right[1] >= MIN_SUM_HESSIAN)
+    if not ok.any():
+        return None
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = left[0] ** 2 / (left[1] + lam) + right[0] ** 2 / (right[1] + lam)
+        gain = gain - total[0] ** 2 / (total[1] + lam)
+    gain = np.where(ok, gain, -np.inf)
+    b = int(np.argmax(gain))
+    if not np.isfinite(gain[b]) or gain[b] <= 0:
+        return None
+    f = int(layout.feature_of_bin[b])
+    return Split(
+        float(gain[b]),
+        f,
+        int(b - layout.offsets[f]),
+        (float(left[0, b]), float(left[1, b]), float(left[2, b])),
+        (float(total[0]), float(total[1]), float(total[2])),
+    )
+
+
+class Growth:
+    """Best-first growth of one tree in batches of leaves.
+
+    Every candidate leaf carries its best split; each batch splits the
+    highest-gain candidates the leaf budget still allows. The same policy
+    runs inside a task (one partition) or on the driver (histograms merged
+    across partitions), so both give the same trees.
+    """
+
+    def __init__(self, params: BoostParams):
+        self.params = params
+        self.tree = Tree()
+        self.leaves = 1
+        self.pool: dict[int, Split] = {}
+        self.stats: dict[int, tuple[float, float, float]] = {}
+
+    def offer(self, node: int, split: Split | None, total: tuple[float, float, float]) -> None:
+        self.stats[node] = total
+        if split is not None and self.tree.depth[node] < self.params.max_depth:
+            self.pool[node] = split
+
+    def next_batch(self) -> list[tuple[int, Split]]:
+        budget = self.params.num_leaves - self.leaves
+        ranked = sorted(self.pool.items(), key=lambda kv: (-kv[1].gain, kv[0]))
+        return ranked[: max(0, budget)]
+
+    def apply(self, node: int, split: Split) -> tuple[int, int]:
+        left, right = self.tree.split(node, split.feature, split.threshold)
+        g, h, c = split.total
+        gl, hl, cl = split.left
+        self.stats[left] = (gl, hl, cl)
+        self.stats[right] = (g - gl, h - hl, c - cl)
+        del self.pool[node]
+        self.leaves += 1
+        return left, right
+
+    def finish(self) -> Tree:
+        lam = self.params.reg_lambda
+        for node, (g, h, _) in self.stats.items():
+            if self.tree.feature[node] < 0:
+                self.tree.value[node] = g / (h + lam) if h + lam > 0 else 0.0
+        return self.tree
+
+
+def grow_local(
+    bins: np.ndarray,
+    flat: np.ndarray,
+    g: np.ndarray,
+    h: np.ndarray,
+    rows: np.ndarray,
+    layout: BinLayout,
+    allowed: np.ndarray,
+    params: BoostParams,
+) -> Tree:
+    """Grow one tree over rows held in this task, with histogram subtraction:
+    only the smaller child of each split is histogrammed."""
+    growth = Growth(params)
+    root = layout.histogram(flat, g, h, rows)
+    hists = {0: root}
+    members = {0: rows}
+    growth.offer(0, best_split(root, layout, allowed, params), tuple(root[:, : layout.offsets[1]].sum(axis=1)))
+    while True:
+        batch = growth.next_batch()
+        if not batch:
+            break
+        for node, split in batch:
+            r = members.pop(node)
+            parent = hists.pop(node)
+            go_left = bins[r, split.feature] <= split.threshold
+            lrows, rrows = r[go_left], r[~go_left]
+            left, right = growth.apply(node, split)
+            if len(lrows) <= len(rrows):
+                hl = layout.histogram(flat, g, h, lrows)
+                hr = parent - hl
+            else:
+                hr = layout.histogram(flat, g, h, rrows)
+                hl = parent - hr
+            for child, hist, members_of in ((left, hl, lrows), (right, hr, rrows)):
+                hists[child] = hist
+                members[child] = members_of
+                growth.offer(child, best_split(hist, layout, allowed, params), growth.stats[child])
+    return growth.finish()
+
+
+# ---------------------------------------------------------------- training
+
+
+STATE_KEYS = ["_sess", "_tie", "_rid", "_train"]
+KIND_STATE, KIND_EVAL, KIND_TREE, KIND_HIST = 0, 1, 2, 3
+MESSAGE_FIELDS = [
+    T.StructField("_kind", T.ByteType()),
+    T.StructField("_fit", T.IntegerType()),
+    T.StructField("_node", T.IntegerType()),
+    T.StructField("_payload", T.BinaryType()),
+    T.StructField("_total", T.DoubleType()),
+    T.StructField("_count", T.LongType()),
+]
+
+
+def _arrow_table(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
+    parts = [b for b in batches if b.num_rows]
+    if not parts:
+        return None
+    return pa.Table.from_batches(parts)
+
+
+def _bins_of(table: pa.Table, n_features: int) -> np.ndarray:
+    """The packed one-byte-per-feature bins of every row as an (n, F) array."""
+    parts = []
+    for chunk in table.column("_bins").chunks:
+        if len(chunk) == 0:
+            continue
+        wide = pa.types.is_large_binary(chunk.type)
+        offsets = np.frombuffer(chunk.buffers()[1], dtype=np.int64 if wide else np.int32)
+        offsets = offsets[chunk.offset : chunk.offset + len(chunk) + 1]
+        data = np.frombuffer(chunk.buffers()[2], dtype=np.uint8)
+        parts.append(data[offsets[0] : offsets[-1]].reshape(-1, n_features))
+    if not parts:
+        return np.zeros((0, n_features), dtype=np.uint8)
+    return np.concatenate(parts) if len(parts) > 1 else parts[0]
+
+
+def _np(table: pa.Table, name: str, dtype=None) -> np.ndarray:
+    arr = table.column(name).to_numpy()
+    return arr if dtype is None else arr.astype(dtype, copy=False)
+
+
+class LambdaMART:
+    """Trains a batch of fits over one prepared feature table.
+
+    ``frame`` holds one row per candidate with the session id, the item id,
+    the label columns named by the fits, the feature columns and a boolean
+    ``train_col``; rows where it is false are evaluation rows, used only for
+    early stopping and the per-round NDCG history.
+    """
+
+    def __init__(
+        self,
+        frame: DataFrame,
+        features: Sequence[str],
+        fits: Sequence[FitSpec],
+        train_col: str = "is_train",
+        session_col: str = SESSION,
+        item_col: str = CONTENT,
+        max_bin: int = MAX_BIN,
+        rows_per_partition: int = ROWS_PER_PARTITION,
+    ):
+        self.spark = frame.sparkSession
+        ship_package(self.spark)
+        shared_dir(self.spark)
+        self.features = list(features)
+        self.fits = list(fits)
+        self.labels = sorted({f.label for f in fits})
+        self.truncation = max(f.params.truncation for f in fits)
+        if not 2 <= max_bin <= 256:
+            raise ValueError("max_bin must lie between 2 and 256")
+        self.binned = fit_bins(frame.where(F.col(train_col)), self.features, max_bin)
+        self.layout = BinLayout.of(self.binned.n_bins())
+        self.data, self.partitions = self._prepare(
+            frame, train_col, session_col, item_col, rows_per_partition
+        )
+        self.fused = self.partitions == 1
+        n_groups = 1
+        if self.fused:
+            n_groups = max(1, min(len(self.fits), self.spark.sparkContext.defaultParallelism))
+        self.groups = [list(range(len(self.fits)))[g::n_groups] for g in range(n_groups)]
+        self.slots = max(len(g) for g in self.groups)
+        if n_groups > 1:
+            self.data = self._replicate(self.data, n_groups)
+
+    def _replicate(self, data: DataFrame, n_groups: int) -> DataFrame:
+        """One copy of a single-partition training set per group of fits.
+
+        Each copy lands in its own partition, so the fits train in parallel
+        tasks, much as model-parallel tuning does. Only used when the whole
+        training set is one partition, so the copies have a bounded size.
+        """
+        groups = F.explode(F.array(*[F.lit(g).cast("int") for g in range(n_groups)]))
+        copies = data.withColumn("_grp", groups).repartitionByRange(n_groups, "_grp")
+        staged = copies.persist(StorageLevel.MEMORY_AND_DISK)
+        out = staged.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+        out.count()
+        staged.unpersist()
+        data.unpersist()
+        return out
+
+    # -- data preparation ------------------------------------------------
+
+    def _prepare(self, frame, train_col, session_col, item_col, rows_per_partition):
+        n = frame.count()
+        parts = max(1, math.ceil(n / rows_per_partition))
+        base = frame.select(
+            F.col(session_col).cast("string").alias("_sid"),
+            F.col(item_col).cast("string").alias("_item"),
+            F.xxhash64(*[F.col(c) for c in frame.columns]).alias("_rid"),
+            F.col(train_col).cast("boolean").alias("_train"),
+            *[F.col(c).cast("double").alias(c) for c in self.labels],
+            *[F.col(c).cast("double").alias(c) for c in self.features],
+        )
+        binned = self.binned
+        labels = self.labels
+        n_features = len(self.features)
+        schema = T.StructType(
+            [
+                T.StructField("_sess", T.LongType()),
+                T.StructField("_tie", T.LongType()),
+                T.StructField("_rid", T.LongType()),
+                T.StructField("_train", T.BooleanType()),
+                *[T.StructField(c, T.DoubleType()) for c in labels],
+                T.StructField("_bins", T.BinaryType()),
+            ]
+        )
+
+        def to_bins(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            parts_ = [b for b in batches if len(b)]
+            if not parts_:
+                return
+            pdf = pd.concat(parts_, ignore_index=True)
+            m = binned.bin_matrix(pdf)
+            out = pd.DataFrame(
+                {
+                    "_sess": pd.factorize(pdf["_sid"])[0].astype(np.int64),
+                    "_tie": pd.factorize(pdf["_item"], sort=True)[0].astype(np.int64),
+                    "_rid": pdf["_rid"],
+                    "_train": pdf["_train"],
+                }
+            )
+            for c in labels:
+                out[c] = pdf[c]
+            packed = np.ascontiguousarray(m.astype(np.uint8)).view(f"S{n_features}").ravel()
+            out["_bins"] = [bytes(v).ljust(n_features, b"\0") for v in packed]
+            yield out
+
+        shaped = base.repartition(parts, "_sid")
+        staged = shaped.mapInPandas(to_bins, schema).persist(StorageLevel.MEMORY_AND_DISK)
+        data = staged.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+        data.count()
+        staged.unpersist()
+        return data, parts
+
+    def _state_fields(self) -> list[T.StructField]:
+        fields = [T.StructField(f.name, f.dataType, True) for f in self.data.schema.fields]
+        for j in range(self.slots):
+            fields.append(T.StructField(f"_s_{j}", T.DoubleType()))
+            if not self.fused:
+                fields += [T.StructField(f"_g_{j}", T.DoubleType()), T.StructField(f"_h_{j}", T.DoubleType())]
+        return fields
+
+    # -- the per-round pass -------------------------------------------------
+
+    def _round_fn(self, apply: dict[int, tuple[np.ndarray, ...]], eval_fits: list[int], grow: list[int], next_round: int):
+        fits = self.fits
+        layout = self.layout
+        fused = self.fused
+        truncation = self.truncation
+        n_features = len(self.features)
+        state_fields = self._state_fields()
+        out_schema = pa.schema(
+            [pa.field(f.name, _arrow_type(f.dataType)) for f in state_fields + MESSAGE_FIELDS]
+        )
+        masks = {f: feature_mask(n_features, fits[f].params, next_round) for f in grow}
+
+        groups = self.groups
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tbl = _arrow_table(batches)
+            if tbl is None:
+                return
+            if "_grp" not in tbl.column_names:
+                yield from run_group(tbl, groups[0])
+                return
+            grp = _np(tbl, "_grp", np.int64)
+            for g in np.unique(grp):
+                yield from run_group(tbl.filter(pa.array(grp == g)), groups[int(g)])
+
+        def run_group(tbl: pa.Table, members: list[int]) -> Iterator[pa.RecordBatch]:
+            slot_of = {f: j for j, f in enumerate(members)}
+            n = tbl.num_rows
+            bins = _bins_of(tbl, n_features)
+            train = _np(tbl, "_train", bool)
+            sess = _np(tbl, "_sess", np.int64)
+            tie = _np(tbl, "_tie", np.int64)
+            rid = _np(tbl, "_rid", np.int64)
+            cols = {name: tbl.column(name) for name in tbl.column_names if not name.startswith(("_s_", "_g_", "_h_"))}
+            scores = {}
+            for f in members:
+                name = f"_s_{slot_of[f]}"
+                s = _np(tbl, name, np.float64).copy() if name in tbl.column_names else np.zeros(n)
+                if f in apply:
+                    s += fits[f].params.learning_rate * tree_output(apply[f], bins)
+                scores[f] = s
+            messages = []
+            val_idx = np.nonzero(~train)[0]
+            my_evals = [f for f in eval_fits if f in slot_of]
+            my_grow = [f for f in grow if f in slot_of]
+            if my_evals and len(val_idx):
+                vl = SessionLayout.build(sess[val_idx], tie[val_idx], 1)
+                for f in my_evals:
+                    y = _np(tbl, fits[f].label, np.float64)[val_idx]
+                    total, count = session_ndcg_sums(vl, y, scores[f][val_idx], fits[f].eval_k)
+                    messages.append((KIND_EVAL, f, 0, None, total, count))
+            t_idx = np.nonzero(train)[0]
+            grads = {}
+            if my_grow and len(t_idx):
+                tl = SessionLayout.build(sess[t_idx], tie[t_idx], truncation)
+                inv = {}
+                flat = bins[t_idx].astype(np.int64) + layout.offsets[:-1][None, :]
+                tbins = bins[t_idx]
+                for f in my_grow:
+                    spec = fits[f]
+                    y = _np(tbl, spec.label, np.float64)[t_idx]
+                    if spec.label not in inv:
+                        inv[spec.label] = inverse_ideal_dcg(tl, y, spec.params.truncation)
+                    g, h = lambda_gradients(tl, y, scores[f][t_idx], inv[spec.label], spec.params.sigma)
+                    grads[f] = (g, h)
+                    rows = np.nonzero(in_bag(rid[t_idx], spec.params, next_round))[0]
+                    if fused:
+                        tree = grow_local(tbins, flat, g, h, rows, layout, masks[f], spec.params)
+                        messages.append((KIND_TREE, f, 0, pickle.dumps(tree), None, None))
+                    else:
+                        hist = layout.histogram(flat, g, h, rows)
+                        messages.append((KIND_HIST, f, 0, hist.tobytes(), None, None))
+            arrays = []
+            for field_ in state_fields:
+                name = field_.name
+                if name in cols:
+                    arrays.append(cols[name])
+                else:
+                    j = int(name[3:])
+                    f = members[j] if j < len(members) else None
+                    if name.startswith("_s_"):
+                        arrays.append(pa.array(scores[f] if f is not None else np.zeros(n)))
+                        continue
+                    full = np.zeros(n)
+                    if f in grads:
+                        full[t_idx] = grads[f][0 if name.startswith("_g_") else 1]
+                    arrays.append(pa.array(full))
+            arrays += [
+                pa.array(np.zeros(n, dtype=np.int8)),
+                pa.nulls(n, pa.int32()),
+                pa.nulls(n, pa.int32()),
+                pa.nulls(n, pa.binary()),
+                pa.nulls(n, pa.float64()),
+                pa.nulls(n, pa.int64()),
+            ]
+            yield from pa.Table.from_arrays(arrays, schema=out_schema).to_batches()
+            if messages:
+                k = len(messages)
+                msg_arrays = [pa.nulls(k, out_schema.field(fl.name).type) for fl in state_fields]
+                kinds, fit_ids, nodes, payloads, totals, counts = zip(*messages)
+                msg_arrays += [
+                    pa.array(kinds, pa.int8()),
+                    pa.array(fit_ids, pa.int32()),
+                    pa.array(nodes, pa.int32()),
+                    pa.array(payloads, pa.binary()),
+                    pa.array(totals, pa.float64()),
+                    pa.array(counts, pa.int64()),
+                ]
+                yield pa.RecordBatch.from_arrays(msg_arrays, schema=out_schema)
+
+        return run
+
+    # -- distributed growth (more than one partition) -----------------------
+
+    def _level_fn(self, frontier: dict[int, tuple[tuple[np.ndarray, ...], list[int]]], round_no: int):
+        fits = self.fits
+        layout = self.layout
+        n_features = len(self.features)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tbl = _arrow_table(batches)
+            if tbl is None:
+                return
+            train = _np(tbl, "_train", bool)
+            t_idx = np.nonzero(train)[0]
+            if not len(t_idx):
+                return
+            bins = _bins_of(tbl, n_features)[t_idx]
+            flat = bins.astype(np.int64) + layout.offsets[:-1][None, :]
+            rid = _np(tbl, "_rid", np.int64)[t_idx]
+            out_f, out_n, out_p = [], [], []
+            for f, (arrays, nodes) in frontier.items():
+                g = _np(tbl, f"_g_{f}", np.float64)[t_idx]
+                h = _np(tbl, f"_h_{f}", np.float64)[t_idx]
+                bag = in_bag(rid, fits[f].params, round_no)
+                reached = route(arrays, bins)
+                for node in nodes:
+                    rows = np.nonzero(bag & (reached == node))[0]
+                    out_f.append(f)
+                    out_n.append(node)
+                    out_p.append(layout.histogram(flat, g, h, rows).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(out_f, pa.int32()), pa.array(out_n, pa.int32()), pa.array(out_p, pa.binary())],
+                names=["_fit", "_node", "_payload"],
+            )
+
+        return run
+
+    def _merged(self, hist_rows: DataFrame) -> dict[tuple[int, int], np.ndarray]:
+        """Sum partial histograms per (fit, node) across partitions in Spark."""
+        total = self.layout.total
+
+        def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+            acc = np.zeros(3 * total)
+            for blob in pdf["_payload"]:
+                acc += np.frombuffer(blob, dtype=np.float64)
+            return pd.DataFrame(
+                {"_fit": [pdf["_fit"].iloc[0]], "_node": [pdf["_node"].iloc[0]], "_payload": [acc.tobytes()]}
+            )
+
+        rows = (
+            hist_rows.select("_fit", "_node", "_payload")
+            .groupBy("_fit", "_node")
+            .applyInPandas(merge, "_fit int, _node int, _payload binary")
+            .collect()
+        )
+        return {
+            (int(r["_fit"]), int(r["_node"])): np.frombuffer(r["_payload"], dtype=np.float64).reshape(3, total)
+            for r in rows
+        }
+
+    def _grow_distributed(self, state: DataFrame, roots: dict[int, np.ndarray], round_no: int) -> dict[int, Tree]:
+        layout = self.layout
+        growth = {f: Growth(self.fits[f].params) for f in roots}
+        masks = {f: feature_mask(len(self.features), self.fits[f].params, round_no) for f in roots}
+        for f, hist in roots.items():
+            growth[f].offer(0, best_split(hist, layout, masks[f], self.fits[f].params), tuple(hist[:, : layout.offsets[1]].sum(axis=1)))
+        cols = ["_train", "_rid", "_bins"]
+        cols += [c for f in roots for c in (f"_g_{f}", f"_h_{f}")]
+        narrow = state.select(*cols)
+        while True:
+            frontier = {}
+            for f, gr in growth.items():
+                nodes = []
+                for node, split in gr.next_batch():
+                    nodes += list(gr.apply(node, split))
+                if nodes:
+                    frontier[f] = (gr.tree.arrays(), nodes)
+            if not frontier:
+                break
+            hist_rows = narrow.mapInArrow(self._level_fn(frontier, round_no), "_fit int, _node int, _payload binary")
+            for (f, node), hist in self._merged(hist_rows).items():
+                gr = growth[f]
+                gr.offer(node, best_split(hist, layout, masks[f], self.fits[f].params), gr.stats[node])
+        return {f: gr.finish() for f, gr in growth.items()}
+
+    # -- driver loop -------------------------------------------------------
+
+    def train(self) -> RankerModel:
+        fits = self.fits
+        n_fits = len(fits)
+        trees: list[list[Tree]] = [[] for _ in fits]
+        history: list[list[float]] = [[] for _ in fits]
+        best_round = [0] * n_fits
+        best_value = [-np.inf] * n_fits
+        has_eval = self.data.where(~F.col("_train")).limit(1).count() > 0
+        state_cols = [f.name for f in self._state_fields()]
+        schema = T.StructType(self._state_fields() + MESSAGE_FIELDS)
+        active = [f for f in range(n_fits) if fits[f].params.n_estimators > 0]
+        state = self.data
+        pending: dict[int, Tree] = {}
+        round_no = 0
+        held: list[DataFrame] = []
+        while True:
+            grow = [f for f in active if round_no + 1 <= fits[f].params.n_estimators]
+            evals = [f for f in pending] if has_eval else []
+            apply = {f: t.arrays() for f, t in pending.items()}
+            out = state.mapInArrow(self._round_fn(apply, evals, grow, round_no + 1), schema)
+            out = out.persist(StorageLevel.MEMORY_AND_DISK)
+            messages = out.where(F.col("_kind") != KIND_STATE).select(
+                "_kind", "_fit", "_node", "_payload", "_total", "_count"
+            )
+            collected = messages.where(F.col("_kind") != KIND_HIST).collect()
+            roots = {}
+            if not self.fused and grow:
+                roots = {f: h for (f, _), h in self._merged(messages.where(F.col("_kind") == KIND_HIST)).items()}
+            next_state = out.where(F.col("_kind") == KIND_STATE).select(*state_cols)
+            if round_no % CHECKPOINT_EVERY == 0 and round_no > 0:
+                cut = next_state.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+                cut.count()
+                next_state = cut
+            for frame in held:
+                frame.unpersist()
+            held = [out] if next_state is not None else []
+            if round_no % CHECKPOINT_EVERY == 0 and round_no > 0:
+                held.append(next_state)
+            if round_no > 0:
+                sums: dict[int, list[float]] = {}
+                for r in collected:
+                    if r["_kind"] == KIND_EVAL:
+                        acc = sums.setdefault(int(r["_fit"]), [0.0, 0])
+                        acc[0] += r["_total"]
+                        acc[1] += r["_count"]
+                for f in pending:
+                    t, c = sums.get(f, [0.0, 0])
+                    value = t / c if c else 0.0
+                    history[f].append(value)
+                    if value > best_value[f]:
+                        best_value[f], best_round[f] = value, round_no
+                stopped = set()
+                for f in pending:
+                    patience = fits[f].patience
+                    if round_no >= fits[f].params.n_estimators:
+                        stopped.add(f)
+                    elif patience is not None and has_eval and round_no - best_round[f] >= patience:
+                        stopped.add(f)
+                active = [f for f in active if f not in stopped]
+            grow = [f for f in grow if f in active]
+            if not grow:
+                break
+            round_no += 1
+            if self.fused:
+                pending = {}
+                for r in collected:
+                    if r["_kind"] == KIND_TREE and int(r["_fit"]) in grow:
+                        pending[int(r["_fit"])] = pickle.loads(r["_payload"])
+            else:
+                pending = self._grow_distributed(next_state, {f: roots[f] for f in grow}, round_no)
+            for f, tree in pending.items():
+                trees[f].append(tree)
+            state = next_state
+        for frame in held:
+            frame.unpersist()
+        for f in range(n_fits):
+            if fits[f].patience is None or not has_eval:
+                best_round[f] = len(trees[f])
+        return RankerModel(self.binned, fits, trees, best_round, history)
+
+    def close(self) -> None:
+        self.data.unpersist()
+
+
+def _arrow_type(dt: T.DataType) -> pa.DataType:
+    return {
+        T.LongType: pa.int64(),
+        T.IntegerType: pa.int32(),
+        T.ShortType: pa.int16(),
+        T.ByteType: pa.int8(),
+        T.DoubleType: pa.float64(),
+        T.BooleanType: pa.bool_(),
+        T.BinaryType: pa.binary(),
+        T.StringType: pa.string(),
+    }[type(dt)]
+
+
+def predict(model: RankerModel, frame: DataFrame, outputs: dict[str, Sequence[int]]) -> DataFrame:
+    """Add one column per output: the mean raw score of the listed fits.
+
+    Scoring is a narrow ``mapInPandas`` pass that bins each row with the
+    training cut points and sums its trees; no shuffle.
+    """
+    ship_package(frame.sparkSession)
+    binned = model.bins
+    fits_trees = {
+        f: [t.arrays() for t in model.used_trees(f)] for ids in outputs.values() for f in ids
+    }
+    lrs = {f: model.fits[f].params.learning_rate for f in fits_trees}
+    schema = T.StructType(
+        list(frame.schema.fields) + [T.StructField(name, T.DoubleType()) for name in outputs]
+    )
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            bins = binned.bin_matrix(pdf)
+            raw = {}
+            for f, trees in fits_trees.items():
+                s = np.zeros(len(pdf))
+                for arrays in trees:
+                    s += lrs[f] * tree_output(arrays, bins)
+                raw[f] = s
+            for name, ids in outputs.items():
+                pdf[name] = np.mean([raw[f] for f in ids], axis=0) if ids else 0.0
+            yield pdf
+
+    return frame.mapInPandas(score, schema)

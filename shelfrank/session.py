@@ -78,3 +78,48 @@ def new_work_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, run-unique path under the shared folder for one job's output."""
     base = shared_dir(spark)
     return f"{base}/shelfrank/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The rows land in the shared checkpoint folder, so a lost executor's
+    partitions are re-read rather than recomputed from the sources.
+    """
+    from pyspark import StorageLevel
+
+    shared_dir(df.sparkSession)
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cut = staged.checkpoint(eager=True)
+    staged.unpersist()
+    return cut
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Operators that run pandas code inside tasks need the package there; it is
+    zipped once per application and distributed with ``addPyFile``. A
+    deployment that installs the package on its executors pays nothing more
+    than the one small upload.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="shelfrank-pkg-"), "shelfrank.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

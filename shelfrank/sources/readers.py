@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfrank.session import ship_package
 from shelfrank.sources.schemas import SOURCES, SourceSpec
 
 
@@ -62,6 +63,7 @@ class SourceStatus:
     exists: bool
     found: dict[str, T.DataType]
     skipped_reason: str | None = None
+    frame: DataFrame | None = None
 
 
 class Sources:
@@ -79,6 +81,7 @@ class Sources:
         paths: dict[str, str] | None = None,
     ):
         self.spark = spark
+        ship_package(spark)
         self.root = root.rstrip("/") if root else None
         self.paths = dict(paths or {})
         self._frames: dict[str, DataFrame | None] = {}
@@ -95,9 +98,9 @@ class Sources:
         if name not in self._status:
             path = self.path(name)
             try:
-                schema = self.spark.read.parquet(path).schema
-                found = {f.name: f.dataType for f in schema.fields}
-                self._status[name] = SourceStatus(name, path, True, found)
+                frame = self.spark.read.parquet(path)
+                found = {f.name: f.dataType for f in frame.schema.fields}
+                self._status[name] = SourceStatus(name, path, True, found, frame=frame)
             except AnalysisException as err:
                 if "PATH_NOT_FOUND" not in str(err.getCondition() or err):
                     raise
@@ -122,7 +125,7 @@ class Sources:
             selected.append(_conform(col_name, found, declared))
         if problems:
             return None, "; ".join(problems)
-        return self.spark.read.parquet(st.path).select(*selected), None
+        return st.frame.select(*selected), None
 
     def load(self, name: str) -> DataFrame:
         """A required table; raises :class:`MissingInputError` when unusable."""
