@@ -57,7 +57,7 @@ from shelfrank.sources.schemas import CONTENT, SESSION
 # Bins per feature; at most 256 so that a bin fits in one byte.
 MAX_BIN = 64
 MIN_SUM_HESSIAN = 1e-3
-ROWS_PER_PARTITION = 250_000
+ROWS_PER_PARTITION = 1_000_000
 CHECKPOINT_EVERY = 10
 
 

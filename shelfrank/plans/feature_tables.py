@@ -107,7 +107,19 @@ USER_COLUMN_FEATURES = {
     "user_is_male": "user_gender",
 }
 
-KEY_COLUMNS = ["split", SESSION, USER, CONTENT]
+ROW_KEY = ["_row_a", "_row_b"]
+KEY_COLUMNS = ["split", SESSION, USER, CONTENT, *ROW_KEY]
+
+
+def with_row_key(rows: DataFrame) -> DataFrame:
+    """Tag each source row with two independent hashes of all its columns.
+
+    Same-day price snapshots can copy a candidate row; the key lets outputs
+    fold those copies back into one row per source row. Identical source rows
+    share a key, and each of them is kept.
+    """
+    cols = [F.col(c) for c in rows.columns]
+    return rows.withColumns({"_row_a": F.xxhash64(*cols), "_row_b": F.hash(*cols)})
 
 
 @dataclass
@@ -129,8 +141,8 @@ class FeatureTables:
 
 def enriched_candidates(src: Sources) -> DataFrame:
     """Stacked train and test rows with every join and row feature, before imputation."""
-    train = src.load("train_sessions").withColumn("split", F.lit("train"))
-    test = src.load("test_sessions").withColumn("split", F.lit("test"))
+    train = with_row_key(src.load("train_sessions")).withColumn("split", F.lit("train"))
+    test = with_row_key(src.load("test_sessions")).withColumn("split", F.lit("test"))
     rows = train.unionByName(test, allowMissingColumns=True)
     rows = rows.withColumns(
         {

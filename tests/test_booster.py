@@ -1,0 +1,108 @@
+"""Properties of the LambdaMART learner on small tables built here."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from shelfrank.operators import lambdamart as lm
+from shelfrank.operators import metrics as mx
+from shelfrank.operators.gradients import lambdarank_gradients
+
+
+def _learnable(n_sessions: int = 240, size: int = 12, seed: int = 3) -> pd.DataFrame:
+    """Made-up sessions whose clicks depend on two of four features."""
+    rng = np.random.default_rng(seed)
+    n = n_sessions * size
+    x = rng.random((n, 4))
+    y = ((x[:, 0] + 0.6 * x[:, 1] + 0.25 * rng.random(n)) > 1.05).astype(float)
+    return pd.DataFrame(
+        {
+            "session_id": [f"s{i // size:04d}" for i in range(n)],
+            "content_id_hashed": [f"c{(i * 7919) % 10007:05d}" for i in range(n)],
+            "clicked": y,
+            **{f"f{k}": np.round(x[:, k], 3) for k in range(4)},
+            "is_train": (np.arange(n) // size) < int(n_sessions * 0.75),
+        }
+    )
+
+
+def test_numpy_gradients_match_dataframe_job(spark):
+    pdf = _learnable(40, 9)
+    pdf["clicked"] = pdf["clicked"].astype(int)
+    df = spark.createDataFrame(pdf[["session_id", "content_id_hashed", "clicked"]])
+    got = lambdarank_gradients(df, "clicked").toPandas()
+    sess = pd.factorize(pdf["session_id"])[0]
+    tie = pd.factorize(pdf["content_id_hashed"], sort=True)[0]
+    layout = lm.SessionLayout.build(sess, tie, 30)
+    y = pdf["clicked"].to_numpy(float)
+    g, h = lm.lambda_gradients(layout, y, np.zeros(len(y)), lm.inverse_ideal_dcg(layout, y, 30))
+    ref = pd.DataFrame({"session_id": pdf["session_id"], "content_id_hashed": pdf["content_id_hashed"], "g0": g, "h0": h})
+    merged = got.merge(ref, on=["session_id", "content_id_hashed"])
+    assert len(merged) == len(pdf)
+    assert np.allclose(merged["g"], merged["g0"]) and np.allclose(merged["h"], merged["h0"])
+    assert np.allclose(got.groupby("session_id")["g"].sum(), 0.0)
+
+
+def test_gradients_truncate_pairs():
+    # One session of 40: the two bottom-ranked rows are both beyond position 30.
+    y = np.zeros(40)
+    y[[38, 39]] = [1.0, 0.0]
+    layout = lm.SessionLayout.build(np.zeros(40, dtype=int), np.arange(40), 30)
+    assert len(layout.pair_a) == sum(40 - r for r in range(1, 31))
+    g, h = lm.lambda_gradients(layout, y, np.zeros(40), lm.inverse_ideal_dcg(layout, y, 30))
+    assert g[38] > 0 and np.isclose(g.sum(), 0.0)
+    assert g[39] == 0.0
+
+
+def _train(spark, pdf, fits, **kw):
+    learner = lm.LambdaMART(spark.createDataFrame(pdf), ["f0", "f1", "f2", "f3"], fits, **kw)
+    try:
+        return learner, learner.train()
+    finally:
+        learner.close()
+
+
+def test_one_partition_and_many_partitions_grow_the_same_trees(spark):
+    pdf = _learnable(120, 10)
+    params = lm.BoostParams(n_estimators=4, num_leaves=7, min_child_samples=10)
+    fits = [lm.FitSpec("clicked", params)]
+    one, m1 = _train(spark, pdf, fits)
+    many, m2 = _train(spark, pdf, fits, rows_per_partition=300)
+    assert one.partitions == 1 and many.partitions > 1
+    for a, b in zip(m1.trees[0], m2.trees[0]):
+        assert a.feature == b.feature and a.threshold == b.threshold
+        assert np.allclose(a.value, b.value)
+    assert np.allclose(m1.history[0], m2.history[0])
+
+
+def test_ranker_beats_constant_score_and_stops_early(spark):
+    pdf = _learnable()
+    fits = [
+        lm.FitSpec("clicked", lm.BoostParams(n_estimators=30, num_leaves=7, min_child_samples=10)),
+        lm.FitSpec("clicked", lm.BoostParams(n_estimators=200, num_leaves=7, min_child_samples=10, seed=7), patience=5),
+    ]
+    _, model = _train(spark, pdf, fits)
+    assert len(model.trees[0]) == 30
+    hist = model.history[1]
+    assert len(hist) < 200 and model.best_round[1] == int(np.argmax(hist)) + 1
+    assert len(hist) - model.best_round[1] == 5
+    val = spark.createDataFrame(pdf[~pdf["is_train"]])
+    scored = lm.predict(model, val, {"score": [0], "ensemble": [0, 1]})
+    scored = scored.withColumn("constant", scored["score"] * 0)
+    ndcg = {}
+    for col in ("score", "ensemble", "constant"):
+        per = mx.per_session_metrics(mx.long_labels(scored, ["clicked"], col), k=10)
+        ndcg[col] = mx.summarize(per, ["clicked"]).first()["ndcg"]
+    assert ndcg["score"] > ndcg["constant"] + 0.05
+    assert ndcg["ensemble"] > ndcg["constant"] + 0.05
+    assert model.history[0][-1] == pytest.approx(ndcg["score"], abs=1e-9)
+
+
+def test_split_counts_feed_importance(spark):
+    pdf = _learnable(80, 10)
+    _, model = _train(spark, pdf, [lm.FitSpec("clicked", lm.BoostParams(n_estimators=3, num_leaves=5, min_child_samples=5))])
+    counts = model.split_counts(0)
+    assert counts.sum() == sum(t.n_splits for t in model.trees[0])
+    assert counts[0] > 0
