@@ -38,8 +38,10 @@ Newton steps ``sum(g) / (sum(h) + reg_lambda)``.
 
 from __future__ import annotations
 
+import logging
 import math
 import pickle
+import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -54,6 +56,8 @@ from pyspark.sql import types as T
 from shelfrank.session import shared_dir, ship_package
 from shelfrank.sources.schemas import CONTENT, SESSION
 
+log = logging.getLogger(__name__)
+
 # Bins per feature; at most 256 so that a bin fits in one byte.
 MAX_BIN = 64
 MIN_SUM_HESSIAN = 1e-3
@@ -893,6 +897,7 @@ class LambdaMART:
         schema = T.StructType(self._state_fields() + MESSAGE_FIELDS)
         active = [f for f in range(n_fits) if fits[f].params.n_estimators > 0]
         state = self.data
+        started = time.time()
         pending: dict[int, Tree] = {}
         round_no = 0
         held: list[DataFrame] = []
@@ -941,6 +946,9 @@ class LambdaMART:
                         stopped.add(f)
                 active = [f for f in active if f not in stopped]
             grow = [f for f in grow if f in active]
+            log.info(
+                "round %d: %d fits active, %.1fs since start", round_no, len(active), time.time() - started
+            )
             if not grow:
                 break
             round_no += 1

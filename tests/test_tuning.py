@@ -1,0 +1,59 @@
+"""Grid bookkeeping and ensembles of the learning jobs, on made-up sessions."""
+
+from __future__ import annotations
+
+import pytest
+
+from shelfrank.plans import learning
+from shelfrank.plans.feature_tables import FeatureTables
+from tests.test_booster import _learnable
+
+
+@pytest.fixture
+def small_grid(monkeypatch):
+    monkeypatch.setattr(
+        learning,
+        "GRID",
+        {
+            "num_leaves": [7],
+            "learning_rate": [0.1],
+            "n_estimators": [3, 6],
+            "feature_fraction": [1.0],
+            "bagging_fraction": [0.8, 1.0],
+            "min_child_samples": [10],
+        },
+    )
+
+
+def _data(spark):
+    pdf = _learnable(120, 10)
+    for label in ("ordered", "added_to_cart", "added_to_fav"):
+        pdf[label] = pdf["clicked"]
+    frame = spark.createDataFrame(pdf)
+    tables = FeatureTables(frame, ["f0", "f1", "f2", "f3"], {})
+    return learning.RankingData(tables, frame)
+
+
+def test_grid_rows_and_best(spark, small_grid):
+    result = learning.run_grid(_data(spark), labels=("clicked",))
+    assert len(result.rows) == 4
+    by_point = {(r[3], r[5]): r[7] for r in result.rows}
+    assert by_point[(6, 0.8)] >= by_point[(3, 0.8)]
+    best = [r for r in result.rows if r[-1]]
+    assert len(best) == 1
+    top = max(r[7] for r in result.rows)
+    first = next(r for r in result.rows if r[7] == top)
+    assert best[0] == first
+    assert result.best["clicked"].n_estimators == first[3]
+
+
+def test_ensemble_members_and_scores(spark, small_grid):
+    data = _data(spark)
+    tuned = {"clicked": learning.BoostParams(num_leaves=7, n_estimators=3, min_child_samples=10)}
+    ens = learning.train_ensemble(data, tuned)
+    assert [len(v) for v in ens.members.values()] == [learning.ENSEMBLE_SEEDS] * len(learning.LABELS)
+    seeds = {ens.model.fits[f].params.seed for f in ens.members["clicked"]}
+    assert seeds == set(range(42, 42 + learning.ENSEMBLE_SEEDS))
+    assert all(len(ens.model.trees[f]) == 3 for f in ens.members["clicked"])
+    scored = learning.score_with(ens, data.train).select(*learning.SCORE_COLUMNS.values())
+    assert scored.count() == data.train.count()
