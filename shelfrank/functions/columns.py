@@ -1,8 +1,9 @@
 """Scalar column expressions: rates, flags, date parts and term matching.
 
 Everything here is a built-in Spark expression and stays inside whole-stage
-code generation, except :func:`regex_is_valid`, an Arrow-batched pandas UDF
-that only checks whether a search term compiles as a pattern.
+code generation, except the regular-expression term matches: the pattern
+differs on every row, so they run as Arrow-batched pandas UDFs that compile
+each distinct term once per worker.
 """
 
 from __future__ import annotations
@@ -129,28 +130,49 @@ def _compiles(pattern: str) -> bool:
     return True
 
 
-@F.pandas_udf(T.BooleanType())
-def regex_is_valid(patterns: pd.Series) -> pd.Series:
-    """Whether each pattern compiles; null patterns give null.
+@lru_cache(maxsize=65536)
+def _pattern(term: str, padded: bool):
+    if not _compiles(term):
+        return None
+    return re.compile(f" {term} " if padded else term)
 
-    Each Arrow batch compiles only its distinct patterns, and results are
-    memoised per Python worker.
-    """
-    uniques = patterns.dropna().unique()
-    verdict = {p: _compiles(p) for p in uniques}
-    return patterns.map(verdict).astype("boolean")
+
+def _matches(tags: pd.Series, terms: pd.Series, padded: bool) -> pd.Series:
+    out = []
+    for t, q in zip(tags, terms):
+        if t is None or q is None or (isinstance(t, float) and t != t) or (isinstance(q, float) and q != q):
+            out.append(None)
+            continue
+        pat = _pattern(q, padded)
+        if pat is None:
+            out.append(None)
+        else:
+            out.append(1 if pat.search(f" {t} " if padded else t) else 0)
+    return pd.Series(out, dtype="Int8")
+
+
+@F.pandas_udf(T.ByteType())
+def _regex_anywhere(tags: pd.Series, terms: pd.Series) -> pd.Series:
+    return _matches(tags, terms, padded=False)
+
+
+@F.pandas_udf(T.ByteType())
+def _regex_whole_words(tags: pd.Series, terms: pd.Series) -> pd.Series:
+    return _matches(tags, terms, padded=True)
 
 
 def term_in_tags(tags: str | Column, term: str | Column, literal: bool = False) -> Column:
     """1 if the term matches anywhere in the tags, as a case-sensitive pattern.
 
-    A term that is not a valid pattern gives null instead of failing the job.
-    ``literal=True`` matches the term as plain text.
+    A term that is not a valid pattern gives null instead of failing the job;
+    null tags or term give null. Patterns are compiled once per distinct term
+    in each Python worker and matched over Arrow batches. ``literal=True``
+    matches the term as plain text, in the JVM.
     """
     t, q = _c(tags), _c(term)
     if literal:
         return flag(F.contains(t, q))
-    return F.when(regex_is_valid(q), flag(F.regexp_like(t, q)))
+    return _regex_anywhere(t, q)
 
 
 def term_exact_word_match(
@@ -158,10 +180,11 @@ def term_exact_word_match(
 ) -> Column:
     """1 if the space-padded term occurs in the space-padded tags.
 
-    Null tags or term give null (``concat`` keeps nulls, unlike ``concat_ws``).
+    So ``ring`` does not match ``red rings``, and comma-joined tags are one
+    word. Invalid patterns and null inputs give null, as in :func:`term_in_tags`.
     """
-    padded_tags = F.concat(F.lit(" "), _c(tags), F.lit(" "))
-    padded_term = F.concat(F.lit(" "), _c(term), F.lit(" "))
     if literal:
+        padded_tags = F.concat(F.lit(" "), _c(tags), F.lit(" "))
+        padded_term = F.concat(F.lit(" "), _c(term), F.lit(" "))
         return flag(F.contains(padded_tags, padded_term))
-    return F.when(regex_is_valid(_c(term)), flag(F.regexp_like(padded_tags, padded_term)))
+    return _regex_whole_words(_c(tags), _c(term))
