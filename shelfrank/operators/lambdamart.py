@@ -63,6 +63,8 @@ MAX_BIN = 64
 MIN_SUM_HESSIAN = 1e-3
 ROWS_PER_PARTITION = 1_000_000
 CHECKPOINT_EVERY = 10
+# Rounds one pass trains when a group's training rows sit in one task.
+ROUNDS_PER_PASS = 10
 
 
 @dataclass(frozen=True)
@@ -883,9 +885,192 @@ class LambdaMART:
                 gr.offer(node, best_split(hist, layout, masks[f], self.fits[f].params), gr.stats[node])
         return {f: gr.finish() for f, gr in growth.items()}
 
+    # -- several rounds per pass (training rows in one partition) ------------
+
+    def _block_fn(self, active: list[int], first_round: int, rounds: int, has_eval: bool):
+        fits = self.fits
+        layout = self.layout
+        truncation = self.truncation
+        n_features = len(self.features)
+        state_fields = self._state_fields()
+        out_schema = pa.schema(
+            [pa.field(f.name, _arrow_type(f.dataType)) for f in state_fields + MESSAGE_FIELDS]
+        )
+        last = first_round + rounds
+        masks = {
+            (f, r): feature_mask(n_features, fits[f].params, r)
+            for f in active
+            for r in range(first_round, last)
+        }
+        groups = self.groups
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tbl = _arrow_table(batches)
+            if tbl is None:
+                return
+            if "_grp" not in tbl.column_names:
+                yield from run_group(tbl, groups[0])
+                return
+            grp = _np(tbl, "_grp", np.int64)
+            for g in np.unique(grp):
+                yield from run_group(tbl.filter(pa.array(grp == g)), groups[int(g)])
+
+        def run_group(tbl: pa.Table, members: list[int]) -> Iterator[pa.RecordBatch]:
+            slot_of = {f: j for j, f in enumerate(members)}
+            n = tbl.num_rows
+            bins = _bins_of(tbl, n_features)
+            train = _np(tbl, "_train", bool)
+            sess = _np(tbl, "_sess", np.int64)
+            tie = _np(tbl, "_tie", np.int64)
+            rid = _np(tbl, "_rid", np.int64)
+            scores = {}
+            for f in members:
+                name = f"_s_{slot_of[f]}"
+                scores[f] = _np(tbl, name, np.float64).copy() if name in tbl.column_names else np.zeros(n)
+            mine = [f for f in active if f in slot_of]
+            t_idx, v_idx = np.nonzero(train)[0], np.nonzero(~train)[0]
+            messages = []
+            if mine and len(t_idx):
+                tl = SessionLayout.build(sess[t_idx], tie[t_idx], truncation)
+                vl = SessionLayout.build(sess[v_idx], tie[v_idx], 1) if has_eval and len(v_idx) else None
+                tbins = bins[t_idx]
+                flat = tbins.astype(np.int64) + layout.offsets[:-1][None, :]
+                labels = {fits[f].label for f in mine}
+                y_train = {lb: _np(tbl, lb, np.float64)[t_idx] for lb in labels}
+                y_val = {lb: _np(tbl, lb, np.float64)[v_idx] for lb in labels}
+                inv = {lb: inverse_ideal_dcg(tl, y_train[lb], truncation) for lb in labels}
+                for r in range(first_round, last):
+                    for f in mine:
+                        spec = fits[f]
+                        p = spec.params
+                        if r > p.n_estimators:
+                            continue
+                        lb = spec.label
+                        g, h = lambda_gradients(tl, y_train[lb], scores[f][t_idx], inv[lb], p.sigma)
+                        rows = np.nonzero(in_bag(rid[t_idx], p, r))[0]
+                        tree = grow_local(tbins, flat, g, h, rows, layout, masks[(f, r)], p)
+                        scores[f] += p.learning_rate * tree_output(tree.arrays(), bins)
+                        messages.append((KIND_TREE, f, r, pickle.dumps(tree), None, None))
+                        if vl is not None:
+                            total, count = session_ndcg_sums(vl, y_val[lb], scores[f][v_idx], spec.eval_k)
+                            messages.append((KIND_EVAL, f, r, None, total, count))
+            cols = {name: tbl.column(name) for name in tbl.column_names if not name.startswith("_s_")}
+            arrays = []
+            for field_ in state_fields:
+                name = field_.name
+                if name in cols:
+                    arrays.append(cols[name])
+                else:
+                    j = int(name[3:])
+                    f = members[j] if j < len(members) else None
+                    arrays.append(pa.array(scores[f] if f is not None else np.zeros(n)))
+            arrays += [
+                pa.array(np.zeros(n, dtype=np.int8)),
+                pa.nulls(n, pa.int32()),
+                pa.nulls(n, pa.int32()),
+                pa.nulls(n, pa.binary()),
+                pa.nulls(n, pa.float64()),
+                pa.nulls(n, pa.int64()),
+            ]
+            yield from pa.Table.from_arrays(arrays, schema=out_schema).to_batches()
+            if messages:
+                k = len(messages)
+                msg_arrays = [pa.nulls(k, out_schema.field(fl.name).type) for fl in state_fields]
+                kinds, fit_ids, nodes, payloads, totals, counts = zip(*messages)
+                msg_arrays += [
+                    pa.array(kinds, pa.int8()),
+                    pa.array(fit_ids, pa.int32()),
+                    pa.array(nodes, pa.int32()),
+                    pa.array(payloads, pa.binary()),
+                    pa.array(totals, pa.float64()),
+                    pa.array(counts, pa.int64()),
+                ]
+                yield pa.RecordBatch.from_arrays(msg_arrays, schema=out_schema)
+
+        return run
+
+    def _train_fused(self) -> RankerModel:
+        """Training rows in one partition per group: passes of several rounds.
+
+        Each pass returns every round's trees and validation NDCG; the driver
+        replays them in order, so early stopping and tree counts are exactly
+        those of one round per pass. Trees a stopped fit grew later in the
+        same pass are dropped. The state goes through a checkpoint every pass.
+        """
+        fits = self.fits
+        n_fits = len(fits)
+        trees: list[list[Tree]] = [[] for _ in fits]
+        history: list[list[float]] = [[] for _ in fits]
+        best_round = [0] * n_fits
+        best_value = [-np.inf] * n_fits
+        has_eval = self.data.where(~F.col("_train")).limit(1).count() > 0
+        state_cols = [f.name for f in self._state_fields()]
+        schema = T.StructType(self._state_fields() + MESSAGE_FIELDS)
+        active = [f for f in range(n_fits) if fits[f].params.n_estimators > 0]
+        state = self.data
+        held: list[DataFrame] = []
+        started = time.time()
+        round_no = 0
+        while active:
+            horizon = max(fits[f].params.n_estimators for f in active)
+            rounds = min(ROUNDS_PER_PASS, horizon - round_no)
+            out = state.mapInArrow(self._block_fn(active, round_no + 1, rounds, has_eval), schema)
+            out = out.persist(StorageLevel.MEMORY_AND_DISK)
+            collected = (
+                out.where(F.col("_kind") != KIND_STATE)
+                .select("_kind", "_fit", "_node", "_payload", "_total", "_count")
+                .collect()
+            )
+            cut = out.where(F.col("_kind") == KIND_STATE).select(*state_cols)
+            cut = cut.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+            cut.count()
+            out.unpersist()
+            for frame in held:
+                frame.unpersist()
+            held = [cut]
+            grown: dict[tuple[int, int], Tree] = {}
+            evals: dict[tuple[int, int], list[float]] = {}
+            for r in collected:
+                key = (int(r["_fit"]), int(r["_node"]))
+                if r["_kind"] == KIND_TREE:
+                    grown[key] = pickle.loads(r["_payload"])
+                elif r["_kind"] == KIND_EVAL:
+                    acc = evals.setdefault(key, [0.0, 0])
+                    acc[0] += r["_total"]
+                    acc[1] += r["_count"]
+            for rnd in range(round_no + 1, round_no + rounds + 1):
+                for f in list(active):
+                    if (f, rnd) not in grown:
+                        continue
+                    trees[f].append(grown[(f, rnd)])
+                    total, count = evals.get((f, rnd), [0.0, 0])
+                    value = total / count if count else 0.0
+                    history[f].append(value)
+                    if value > best_value[f]:
+                        best_value[f], best_round[f] = value, rnd
+                    patience = fits[f].patience
+                    if rnd >= fits[f].params.n_estimators or (
+                        patience is not None and has_eval and rnd - best_round[f] >= patience
+                    ):
+                        active.remove(f)
+            round_no += rounds
+            state = cut
+            log.info("round %d: %d fits active, %.1fs since start", round_no, len(active), time.time() - started)
+        for frame in held:
+            frame.unpersist()
+        for f in range(n_fits):
+            if fits[f].patience is None or not has_eval:
+                best_round[f] = len(trees[f])
+        return RankerModel(self.binned, fits, trees, best_round, history)
+
     # -- driver loop -------------------------------------------------------
 
     def train(self) -> RankerModel:
+        if self.fused:
+            return self._train_fused()
+        return self._train_by_round()
+
+    def _train_by_round(self) -> RankerModel:
         fits = self.fits
         n_fits = len(fits)
         trees: list[list[Tree]] = [[] for _ in fits]
