@@ -122,3 +122,21 @@ def join_signals(
             continue
         out = guarded_join(out, frame.select(*keys, *cols), list(keys))
     return out
+
+
+def combine_dimensions(
+    parts: Iterable[tuple[DataFrame | None, Sequence[str]]], keys: Sequence[str]
+) -> DataFrame | None:
+    """Full-outer-join tables that share ``keys`` and have one row per key.
+
+    Left-joining the result once gives the same rows and columns as
+    left-joining each part in turn, but the big side is shuffled once per key
+    instead of once per part. Absent parts are skipped; ``None`` if all are.
+    """
+    out = None
+    for frame, cols in parts:
+        if frame is None:
+            continue
+        part = frame.select(*keys, *cols)
+        out = part if out is None else out.join(part, on=list(keys), how="full_outer")
+    return out

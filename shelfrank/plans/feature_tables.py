@@ -29,7 +29,7 @@ from shelfrank.operators.rollups import (
 from shelfrank.plans.common import signal, user_content_ctr_signal
 from shelfrank.session import materialize
 from shelfrank.sources import Sources
-from shelfrank.sources.schemas import CONTENT, LABELS, SESSION, USER
+from shelfrank.sources.schemas import CONTENT, LABELS, SESSION, TERM, USER
 
 # The fixed features, in model order.
 FIXED_FEATURES = [
@@ -150,24 +150,30 @@ def enriched_candidates(src: Sources) -> DataFrame:
             "day_of_week": fx.iso_weekday("ts_hour"),
         }
     )
-    rows = jn.join_content_metadata(rows, src.load("content_metadata"))
-    rows = jn.join_same_day_price(rows, src.load("content_prices"))
-    rows = jn.join_signals(
-        rows,
+    # One dimension per join key, so the candidates are shuffled once per key.
+    metadata = src.load("content_metadata")
+    product = jn.combine_dimensions(
         [
-            (signal(src, CONTENT_CTR), [CONTENT], ["content_ctr"]),
-            (signal(src, CONTENT_CVR), [CONTENT], ["content_cvr"]),
-            (signal(src, TERM_CONTENT_CTR), list(TERM_CONTENT_CTR.keys), ["term_content_ctr"]),
-            (signal(src, USER_CVR), [USER], ["user_cvr"]),
-            (signal(src, USER_SEARCH_CTR), [USER], ["user_search_ctr"]),
-            (
-                user_content_ctr_signal(src),
-                [USER, CONTENT],
-                ["user_content_ctr", "has_user_content_history"],
-            ),
+            (metadata, [c for c in jn.METADATA_COLUMNS if c in metadata.columns]),
+            (signal(src, CONTENT_CTR), ["content_ctr"]),
+            (signal(src, CONTENT_CVR), ["content_cvr"]),
+        ],
+        [CONTENT],
+    )
+    users = jn.user_profile(src.load("user_metadata"))
+    user = jn.combine_dimensions(
+        [
+            (users, [c for c in users.columns if c != USER]),
+            (signal(src, USER_CVR), ["user_cvr"]),
+            (signal(src, USER_SEARCH_CTR), ["user_search_ctr"]),
+        ],
+        [USER],
+    )
+    pair = jn.combine_dimensions(
+        [
+            (user_content_ctr_signal(src), ["user_content_ctr", "has_user_content_history"]),
             (
                 signal(src, USER_CONTENT_FUNNEL),
-                [USER, CONTENT],
                 [
                     "user_content_total_click",
                     "user_content_cvr",
@@ -177,8 +183,16 @@ def enriched_candidates(src: Sources) -> DataFrame:
                 ],
             ),
         ],
+        [USER, CONTENT],
+    )
+    rows = jn.guarded_join(rows, product, CONTENT)
+    rows = jn.join_same_day_price(rows, src.load("content_prices"))
+    term = signal(src, TERM_CONTENT_CTR)
+    rows = jn.guarded_join(
+        rows, None if term is None else term.select(CONTENT, TERM, "term_content_ctr"), [CONTENT, TERM]
     )
-    rows = jn.join_user_profile(rows, src.load("user_metadata"))
+    rows = jn.guarded_join(rows, user, USER)
+    rows = jn.guarded_join(rows, pair, [USER, CONTENT])
     flags = fx.product_flags("content_review_count", "content_rate_avg", "merchant_count")
     days = fx.freshness_days("ts_hour", "content_creation_date")
     rows = rows.withColumns(
