@@ -231,3 +231,14 @@ def test_priority_sample_extreme_rates(spark):
     all_kept = priority_sample(log, pairs, rate=1.0)
     assert all_kept.count() == 4
     assert math.isclose(all_kept.agg(F.sum("user_content_impr")).first()[0], 15)
+
+
+def test_first_by_tie_large_group(spark, monkeypatch):
+    from shelfrank.operators import selection
+
+    monkeypatch.setattr(selection, "COLLECT_LIMIT", 50)
+    rows = spark.createDataFrame([(f"id{i:04d}",) for i in range(400)], "id string")
+    got = sorted(r[0] for r in selection._first_by_tie(rows, "id", 123, largest=True).collect())
+    assert got == sorted(f"id{i:04d}" for i in range(400))[-123:]
+    got = sorted(r[0] for r in selection._first_by_tie(rows, "id", 7, largest=False).collect())
+    assert got == [f"id{i:04d}" for i in range(7)]
