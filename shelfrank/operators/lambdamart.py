@@ -692,14 +692,12 @@ class LambdaMART:
     def _round_fn(self, apply: dict[int, tuple[np.ndarray, ...]], eval_fits: list[int], grow: list[int], next_round: int):
         fits = self.fits
         layout = self.layout
-        fused = self.fused
         truncation = self.truncation
         n_features = len(self.features)
         state_fields = self._state_fields()
         out_schema = pa.schema(
             [pa.field(f.name, _arrow_type(f.dataType)) for f in state_fields + MESSAGE_FIELDS]
         )
-        masks = {f: feature_mask(n_features, fits[f].params, next_round) for f in grow}
 
         groups = self.groups
 
@@ -755,12 +753,8 @@ class LambdaMART:
                     g, h = lambda_gradients(tl, y, scores[f][t_idx], inv[spec.label], spec.params.sigma)
                     grads[f] = (g, h)
                     rows = np.nonzero(in_bag(rid[t_idx], spec.params, next_round))[0]
-                    if fused:
-                        tree = grow_local(tbins, flat, g, h, rows, layout, masks[f], spec.params)
-                        messages.append((KIND_TREE, f, 0, pickle.dumps(tree), None, None))
-                    else:
-                        hist = layout.histogram(flat, g, h, rows)
-                        messages.append((KIND_HIST, f, 0, hist.tobytes(), None, None))
+                    hist = layout.histogram(flat, g, h, rows)
+                    messages.append((KIND_HIST, f, 0, hist.tobytes(), None, None))
             arrays = []
             for field_ in state_fields:
                 name = field_.name
@@ -1071,6 +1065,7 @@ class LambdaMART:
         return self._train_by_round()
 
     def _train_by_round(self) -> RankerModel:
+        """Several partitions: one pass per round, one histogram pass per batch of leaves."""
         fits = self.fits
         n_fits = len(fits)
         trees: list[list[Tree]] = [[] for _ in fits]
@@ -1097,7 +1092,7 @@ class LambdaMART:
             )
             collected = messages.where(F.col("_kind") != KIND_HIST).collect()
             roots = {}
-            if not self.fused and grow:
+            if grow:
                 roots = {f: h for (f, _), h in self._merged(messages.where(F.col("_kind") == KIND_HIST)).items()}
             next_state = out.where(F.col("_kind") == KIND_STATE).select(*state_cols)
             if round_no % CHECKPOINT_EVERY == 0 and round_no > 0:
@@ -1137,13 +1132,7 @@ class LambdaMART:
             if not grow:
                 break
             round_no += 1
-            if self.fused:
-                pending = {}
-                for r in collected:
-                    if r["_kind"] == KIND_TREE and int(r["_fit"]) in grow:
-                        pending[int(r["_fit"])] = pickle.loads(r["_payload"])
-            else:
-                pending = self._grow_distributed(next_state, {f: roots[f] for f in grow}, round_no)
+            pending = self._grow_distributed(next_state, {f: roots[f] for f in grow}, round_no)
             for f, tree in pending.items():
                 trees[f].append(tree)
             state = next_state
