@@ -863,20 +863,33 @@ class LambdaMART:
         cols = ["_train", "_rid", "_bins"]
         cols += [c for f in roots for c in (f"_g_{f}", f"_h_{f}")]
         narrow = state.select(*cols)
+        # Merged histograms of leaves that may still split, kept on the driver:
+        # only the smaller child of each split is histogrammed in Spark, and its
+        # sibling is the parent minus that child.
+        hists = {(f, 0): hist for f, hist in roots.items()}
         while True:
-            frontier = {}
+            frontier, derive = {}, []
             for f, gr in growth.items():
                 nodes = []
                 for node, split in gr.next_batch():
-                    nodes += list(gr.apply(node, split))
+                    left, right = gr.apply(node, split)
+                    left_rows, right_rows = split.left[2], split.total[2] - split.left[2]
+                    small, large = (left, right) if left_rows <= right_rows else (right, left)
+                    nodes.append(small)
+                    derive.append((f, node, small, large))
                 if nodes:
                     frontier[f] = (gr.tree.arrays(), nodes)
             if not frontier:
                 break
             hist_rows = narrow.mapInArrow(self._level_fn(frontier, round_no), "_fit int, _node int, _payload binary")
-            for (f, node), hist in self._merged(hist_rows).items():
+            merged = self._merged(hist_rows)
+            for f, node, small, large in derive:
+                parent = hists.pop((f, node))
+                child = merged.get((f, small), np.zeros_like(parent))
                 gr = growth[f]
-                gr.offer(node, best_split(hist, layout, masks[f], self.fits[f].params), gr.stats[node])
+                for leaf, hist in ((small, child), (large, parent - child)):
+                    hists[(f, leaf)] = hist
+                    gr.offer(leaf, best_split(hist, layout, masks[f], self.fits[f].params), gr.stats[leaf])
         return {f: gr.finish() for f, gr in growth.items()}
 
     # -- several rounds per pass (training rows in one partition) ------------
