@@ -92,3 +92,21 @@ def test_ranked_lists_are_permutations(spark, scale):
         rows[(r[0], r[1])] += 1
     got = Counter((s, c) for s, ids in lists.items() for c in ids)
     assert got == rows
+
+
+def test_approx_median_fill_is_central(spark):
+    from shelfrank.operators.impute import approx_medians
+    from shelfrank.plans.features import IMPUTED_PRICE_COLUMNS, priced_candidates
+
+    rows = priced_candidates(Sources(spark, data_root("sf0.01")))
+    train = rows.where(F.col("split") == "train")
+    fills = approx_medians(train, IMPUTED_PRICE_COLUMNS)
+    for col, value in fills.items():
+        stats = train.where(F.col(col).isNotNull()).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col(col) < value).alias("below"),
+            F.count_if(F.col(col) > value).alias("above"),
+        ).first()
+        assert stats["below"] <= 0.51 * stats["n"] and stats["above"] <= 0.51 * stats["n"], col
+    filled = features.approx_median_impute(spark, data_root("sf0.01"))
+    assert filled.where(F.col("selling_price").isNull()).count() == 0
