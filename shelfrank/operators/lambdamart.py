@@ -29,7 +29,7 @@ Pairs follow the usual truncation: within a session, a pair (i, j) with
 by current score, so a session of n candidates gives at most
 ``truncation * n`` pairs rather than all n^2 / 2.
 
-The policy follows common LightGBM settings: trees grow best-first up to
+The policy follows the usual boosted-tree controls: trees grow best-first up to
 ``num_leaves`` leaves, a child needs ``min_child_samples`` rows, rows are
 re-drawn with probability ``bagging_fraction`` every ``bagging_freq`` trees,
 ``feature_fraction`` of the features is drawn per tree, and leaf values are

@@ -31,7 +31,7 @@ def time_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_age_bands(spark: SparkSession, root: str) -> DataFrame:
-    """Age in the reference year and young/adult/senior flags per user."""
+    """Age in the measuring year (2025) and young/adult/senior flags per user."""
     users = open_sources(spark, root).load("user_metadata")
     age = fx.user_age("user_birth_year")
     return users.select(

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute force or their laws."""
+"""Queries without SQL stating their result, checked against brute force or their laws."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL must match DuckDB on the same tables."""
+"""Every query with SQL stating its result must match DuckDB on the same tables."""
 
 from __future__ import annotations
 
