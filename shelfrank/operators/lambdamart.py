@@ -265,6 +265,15 @@ class SessionLayout:
         ps = np.repeat(a_sess, partners)
         return SessionLayout(code, starts, sizes, np.asarray(tie, np.int64), pa, pb, ps)
 
+    def pair_weights(self, inv_idcg: np.ndarray) -> np.ndarray:
+        """|1/log2(1 + r_a) - 1/log2(1 + r_b)| / IDCG of every pair slot.
+
+        Ranks of the slots are fixed, so this is computed once per pass.
+        """
+        rank = self.positions().astype(np.float64)
+        disc = 1.0 / np.log2(1.0 + rank)
+        return np.abs(disc[self.pair_a] - disc[self.pair_b]) * inv_idcg[self.pair_session]
+
     def order(self, score: np.ndarray) -> np.ndarray:
         """Row indices by session, score descending, item id ascending."""
         return np.lexsort((self.tie, -score, self.code))
@@ -308,33 +317,31 @@ def lambda_gradients(
     score: np.ndarray,
     inv_idcg: np.ndarray,
     sigma: float = 1.0,
+    pair_weight: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """LambdaRank gradient (ascent direction) and weight of every row."""
+    """LambdaRank gradient (ascent direction) and weight of every row.
+
+    For each pair slot (a above b in the current order) with different
+    labels, ``d = |2^y_a - 2^y_b| * pair_weight`` and, with i the better of
+    the two, ``p = 1 / (1 + exp(sigma (s_i - s_j)))``: i gains ``sigma p d``
+    in ``g`` and j loses it; both gain ``sigma^2 p (1 - p) d`` in ``h``.
+    """
     n = y.shape[0]
+    if pair_weight is None:
+        pair_weight = layout.pair_weights(inv_idcg)
     order = layout.order(score)
-    pos = layout.positions()
     a, b = order[layout.pair_a], order[layout.pair_b]
     ya, yb = y[a], y[b]
-    keep = ya != yb
+    keep = np.nonzero(ya != yb)[0]
     a, b, ya, yb = a[keep], b[keep], ya[keep], yb[keep]
-    ra = pos[layout.pair_a][keep].astype(np.float64)
-    rb = pos[layout.pair_b][keep].astype(np.float64)
-    sess = layout.pair_session[keep]
-    a_better = ya > yb
-    i = np.where(a_better, a, b)
-    j = np.where(a_better, b, a)
-    ri = np.where(a_better, ra, rb)
-    rj = np.where(a_better, rb, ra)
-    yi = np.maximum(ya, yb)
-    yj = np.minimum(ya, yb)
-    d = np.abs((np.power(2.0, yi) - np.power(2.0, yj)) * (1.0 / np.log2(1.0 + ri) - 1.0 / np.log2(1.0 + rj)))
-    d = d * inv_idcg[sess]
-    diff = np.clip(sigma * (score[i] - score[j]), -50.0, 50.0)
+    sign = np.where(ya > yb, 1.0, -1.0)
+    d = np.abs(np.exp2(ya) - np.exp2(yb)) * pair_weight[keep]
+    diff = np.clip(sigma * sign * (score[a] - score[b]), -50.0, 50.0)
     p = 1.0 / (1.0 + np.exp(diff))
-    gw = sigma * p * d
+    gw = sigma * p * d * sign
     hw = sigma * sigma * p * (1.0 - p) * d
-    g = np.bincount(i, weights=gw, minlength=n) - np.bincount(j, weights=gw, minlength=n)
-    h = np.bincount(i, weights=hw, minlength=n) + np.bincount(j, weights=hw, minlength=n)
+    g = np.bincount(a, weights=gw, minlength=n) - np.bincount(b, weights=gw, minlength=n)
+    h = np.bincount(a, weights=hw, minlength=n) + np.bincount(b, weights=hw, minlength=n)
     return g, h
 
 
@@ -946,6 +953,7 @@ class LambdaMART:
                 y_train = {lb: _np(tbl, lb, np.float64)[t_idx] for lb in labels}
                 y_val = {lb: _np(tbl, lb, np.float64)[v_idx] for lb in labels}
                 inv = {lb: inverse_ideal_dcg(tl, y_train[lb], truncation) for lb in labels}
+                weights = {lb: tl.pair_weights(inv[lb]) for lb in labels}
                 for r in range(first_round, last):
                     for f in mine:
                         spec = fits[f]
@@ -953,7 +961,9 @@ class LambdaMART:
                         if r > p.n_estimators:
                             continue
                         lb = spec.label
-                        g, h = lambda_gradients(tl, y_train[lb], scores[f][t_idx], inv[lb], p.sigma)
+                        g, h = lambda_gradients(
+                            tl, y_train[lb], scores[f][t_idx], inv[lb], p.sigma, weights[lb]
+                        )
                         rows = np.nonzero(in_bag(rid[t_idx], p, r))[0]
                         tree = grow_local(tbins, flat, g, h, rows, layout, masks[(f, r)], p)
                         scores[f] += p.learning_rate * tree_output(tree.arrays(), bins)
