@@ -11,7 +11,7 @@ from shelfrank.operators.rollups import CONTENT_CTR
 from shelfrank.plans.common import open_sources, signal
 from shelfrank.plans.splits import split_rows
 from shelfrank.sources import Sources
-from shelfrank.sources.schemas import CONTENT, LABELS
+from shelfrank.sources.schemas import CONTENT, LABELS, SESSION, TERM
 
 
 def with_ctr_score(src: Sources, rows: DataFrame, out: str = "score") -> DataFrame:
@@ -51,3 +51,25 @@ def ctr_baseline_evaluation(spark: SparkSession, root: str) -> DataFrame:
         "mean_auc",
         "auc_sessions",
     )
+
+
+def session_ndcg_by_term(spark: SparkSession, root: str) -> DataFrame:
+    """Mean NDCG@10 for clicks of the click-through-rate score, per search term.
+
+    Training rows are grouped by (term, session); each group is one ranking.
+    Every term of the training sessions appears, the null term included;
+    terms with no session to average report 0.0 over 0 sessions.
+    """
+    src = open_sources(spark, root)
+    train = src.load("train_sessions")
+    scored = with_ctr_score(src, train)
+    long = mx.long_labels(scored, ["clicked"], "score", keys=(TERM, SESSION))
+    per = mx.per_session_metrics(long, k=10, keys=(TERM, SESSION))
+    agg = per.groupBy(TERM).agg(F.avg("ndcg").alias("ndcg"), F.count("ndcg").alias("sessions"))
+    terms = train.select(TERM).distinct()
+    joined = terms.join(agg.withColumnRenamed(TERM, "_t"), terms[TERM].eqNullSafe(F.col("_t")), "left")
+    return joined.select(
+        TERM,
+        F.coalesce("ndcg", F.lit(0.0)).alias("ndcg"),
+        F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
+    )
