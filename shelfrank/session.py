@@ -81,18 +81,16 @@ def new_work_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once and cut its lineage by writing it as a Parquet table.
 
-    The rows land in the shared checkpoint folder, so a lost executor's
-    partitions are re-read rather than recomputed from the sources.
+    The table lands under the shared folder, so a lost executor's partitions
+    are re-read rather than recomputed from the sources, and later reads get
+    Parquet's column pruning.
     """
-    from pyspark import StorageLevel
-
-    shared_dir(df.sparkSession)
-    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
-    cut = staged.checkpoint(eager=True)
-    staged.unpersist()
-    return cut
+    spark = df.sparkSession
+    path = new_work_path(spark, "table")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 _SHIPPED: set[str] = set()
