@@ -110,3 +110,17 @@ def test_approx_median_fill_is_central(spark):
         assert stats["below"] <= 0.51 * stats["n"] and stats["above"] <= 0.51 * stats["n"], col
     filled = features.approx_median_impute(spark, data_root("sf0.01"))
     assert filled.where(F.col("selling_price").isNull()).count() == 0
+
+
+def test_absent_log_drops_only_its_columns(spark, tmp_path):
+    from shelfrank.plans.feature_tables import build_feature_tables
+    from shelfrank.sources.checks import source_row_counts
+
+    root = data_root("sf0.001")
+    paths = {"content_search_log": str(tmp_path / "absent.parquet")}
+    counts = {r[0]: r[1] for r in source_row_counts(Sources(spark, root, paths)).collect()}
+    assert counts["content_search_log"] == 0 and counts["train_sessions"] > 0
+    signals = enrich.join_log_signals(spark, Sources(spark, root, paths))
+    assert "content_ctr" not in signals.columns and "content_cvr" in signals.columns
+    tables = build_feature_tables(Sources(spark, root, paths))
+    assert "content_ctr" not in tables.features and "content_cvr" in tables.features
