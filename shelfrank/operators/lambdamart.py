@@ -390,14 +390,21 @@ class BinLayout:
     def total(self) -> int:
         return int(self.offsets[-1])
 
-    def histogram(self, flat: np.ndarray, g: np.ndarray, h: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """(3, total) sums of g, h and row counts per feature bin over ``rows``."""
-        n_features = flat.shape[1]
-        idx = flat[rows].ravel()
-        hg = np.bincount(idx, weights=np.repeat(g[rows], n_features), minlength=self.total)
-        hh = np.bincount(idx, weights=np.repeat(h[rows], n_features), minlength=self.total)
-        hc = np.bincount(idx, minlength=self.total).astype(np.float64)
-        return np.stack([hg, hh, hc])
+    def histogram(self, bins: np.ndarray, g: np.ndarray, h: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """(3, total) sums of g, h and row counts per feature bin over ``rows``.
+
+        One ``bincount`` per feature over the rows' byte bins.
+        """
+        out = np.empty((3, self.total))
+        sub = bins[rows]
+        gr, hr = g[rows], h[rows]
+        for k in range(sub.shape[1]):
+            lo, hi = int(self.offsets[k]), int(self.offsets[k + 1])
+            col = sub[:, k]
+            out[0, lo:hi] = np.bincount(col, weights=gr, minlength=hi - lo)
+            out[1, lo:hi] = np.bincount(col, weights=hr, minlength=hi - lo)
+            out[2, lo:hi] = np.bincount(col, minlength=hi - lo)
+        return out
 
 
 @dataclass
@@ -492,7 +499,6 @@ class Growth:
 
 def grow_local(
     bins: np.ndarray,
-    flat: np.ndarray,
     g: np.ndarray,
     h: np.ndarray,
     rows: np.ndarray,
@@ -503,7 +509,7 @@ def grow_local(
     """Grow one tree over rows held in this task, with histogram subtraction:
     only the smaller child of each split is histogrammed."""
     growth = Growth(params)
-    root = layout.histogram(flat, g, h, rows)
+    root = layout.histogram(bins, g, h, rows)
     hists = {0: root}
     members = {0: rows}
     growth.offer(0, best_split(root, layout, allowed, params), tuple(root[:, : layout.offsets[1]].sum(axis=1)))
@@ -518,10 +524,10 @@ def grow_local(
             lrows, rrows = r[go_left], r[~go_left]
             left, right = growth.apply(node, split)
             if len(lrows) <= len(rrows):
-                hl = layout.histogram(flat, g, h, lrows)
+                hl = layout.histogram(bins, g, h, lrows)
                 hr = parent - hl
             else:
-                hr = layout.histogram(flat, g, h, rrows)
+                hr = layout.histogram(bins, g, h, rrows)
                 hl = parent - hr
             for child, hist, members_of in ((left, hl, lrows), (right, hr, rrows)):
                 hists[child] = hist
@@ -750,7 +756,6 @@ class LambdaMART:
             if my_grow and len(t_idx):
                 tl = SessionLayout.build(sess[t_idx], tie[t_idx], truncation)
                 inv = {}
-                flat = bins[t_idx].astype(np.int64) + layout.offsets[:-1][None, :]
                 tbins = bins[t_idx]
                 for f in my_grow:
                     spec = fits[f]
@@ -760,7 +765,7 @@ class LambdaMART:
                     g, h = lambda_gradients(tl, y, scores[f][t_idx], inv[spec.label], spec.params.sigma)
                     grads[f] = (g, h)
                     rows = np.nonzero(in_bag(rid[t_idx], spec.params, next_round))[0]
-                    hist = layout.histogram(flat, g, h, rows)
+                    hist = layout.histogram(tbins, g, h, rows)
                     messages.append((KIND_HIST, f, 0, hist.tobytes(), None, None))
             arrays = []
             for field_ in state_fields:
@@ -818,7 +823,6 @@ class LambdaMART:
             if not len(t_idx):
                 return
             bins = _bins_of(tbl, n_features)[t_idx]
-            flat = bins.astype(np.int64) + layout.offsets[:-1][None, :]
             rid = _np(tbl, "_rid", np.int64)[t_idx]
             out_f, out_n, out_p = [], [], []
             for f, (arrays, nodes) in frontier.items():
@@ -830,7 +834,7 @@ class LambdaMART:
                     rows = np.nonzero(bag & (reached == node))[0]
                     out_f.append(f)
                     out_n.append(node)
-                    out_p.append(layout.histogram(flat, g, h, rows).tobytes())
+                    out_p.append(layout.histogram(bins, g, h, rows).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(out_f, pa.int32()), pa.array(out_n, pa.int32()), pa.array(out_p, pa.binary())],
                 names=["_fit", "_node", "_payload"],
@@ -948,7 +952,6 @@ class LambdaMART:
                 tl = SessionLayout.build(sess[t_idx], tie[t_idx], truncation)
                 vl = SessionLayout.build(sess[v_idx], tie[v_idx], 1) if has_eval and len(v_idx) else None
                 tbins = bins[t_idx]
-                flat = tbins.astype(np.int64) + layout.offsets[:-1][None, :]
                 labels = {fits[f].label for f in mine}
                 y_train = {lb: _np(tbl, lb, np.float64)[t_idx] for lb in labels}
                 y_val = {lb: _np(tbl, lb, np.float64)[v_idx] for lb in labels}
@@ -965,7 +968,7 @@ class LambdaMART:
                             tl, y_train[lb], scores[f][t_idx], inv[lb], p.sigma, weights[lb]
                         )
                         rows = np.nonzero(in_bag(rid[t_idx], p, r))[0]
-                        tree = grow_local(tbins, flat, g, h, rows, layout, masks[(f, r)], p)
+                        tree = grow_local(tbins, g, h, rows, layout, masks[(f, r)], p)
                         scores[f] += p.learning_rate * tree_output(tree.arrays(), bins)
                         messages.append((KIND_TREE, f, r, pickle.dumps(tree), None, None))
                         if vl is not None:
