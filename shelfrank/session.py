@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -80,7 +80,7 @@ def new_work_path(spark: SparkSession, purpose: str) -> str:
     return f"{base}/shelfrank/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage by writing it as a Parquet table.
 
     The table lands under the shared folder, so a lost executor's partitions
@@ -90,7 +90,26 @@ def materialize(df):
     spark = df.sparkSession
     path = new_work_path(spark, "table")
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _WORK_TABLES[id(table)] = (table, path)
+    return table
+
+
+#: Tables that this process wrote and has not discarded, by the frame's identity.
+_WORK_TABLES: dict[int, tuple[DataFrame, str]] = {}
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables made by ``materialize`` that no later step reads.
+
+    Only frames that ``materialize`` returned in this process are known here;
+    any other frame is an error.
+    """
+    for table in tables:
+        _, path = _WORK_TABLES.pop(id(table))
+        spark = table.sparkSession
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 _SHIPPED: set[str] = set()
