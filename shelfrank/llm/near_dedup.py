@@ -20,10 +20,10 @@ from shelfrank.session import discard, materialize, ship_package
 
 #: Two sets of similarity s share a band with probability 1 - (1 - s**4)**32: all but 5 in 100 million pairs at 0.8.
 BANDS, ROWS = 32, 4
-#: Minima kept for the estimate, one byte each. Its standard error at 0.8 is 0.025.
-MINIMA = 256
+#: Minima kept for the estimate, one byte each. Its standard error at 0.8 is 0.018.
+MINIMA = 512
 #: Pairs are confirmed on full sets if their estimate is within this much of the threshold (four standard errors).
-MARGIN = 0.1
+MARGIN = 0.07
 #: Members of one bucket that are compared at once.
 BLOCK = 1000
 
@@ -90,11 +90,13 @@ def _similar(similarity: float):
     wanted = round(MINIMA * (similarity - MARGIN))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs of one block that may be similar and that no earlier step has joined."""
+        """Pairs of one block that may be similar, are still apart and share no earlier band."""
         for batch in batches:
-            for members in batch["members"].to_pylist():
+            for band, members in zip(batch["band"].to_pylist(), batch["members"].to_pylist()):
                 ids, groups, sizes = (np.array([m[c] for m in members]) for c in ("id", "component", "n"))
                 rows = np.frombuffer(b"".join(m["signature"] for m in members), np.uint8).reshape(len(ids), MINIMA)
+                bands = np.array([m["bands"] for m in members])
+                here = np.flatnonzero(bands[0] == band)[0]
                 left = np.array([m["left"] for m in members])
                 right = np.array([m["right"] for m in members])
                 found = []
@@ -104,6 +106,7 @@ def _similar(similarity: float):
                         & (groups != groups[i])
                         & (np.minimum(sizes, sizes[i]) >= similarity * np.maximum(sizes, sizes[i]) - 1e-9)
                     )
+                    near = near[~(bands[near, :here] == bands[i, :here]).any(axis=1)]
                     near = near[(rows[near] == rows[i]).sum(axis=1) >= wanted]
                     found.append(np.stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])]))
                 a, b = np.unique(np.concatenate(found, axis=1), axis=1) if found else ([], [])
@@ -147,7 +150,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
 
     Equal sets are joined by a digest of the set, so a group of copies counts
     as one document from then on. Documents sharing a band are first compared
-    with the least of the bucket, which joins most of a group through a star.
+    with the least and the greatest of the bucket, which joins most of a group
+    through two stars.
     What is still apart within a bucket is compared block by block on the
     signatures, and both kinds of candidates are confirmed on full sets.
     """
@@ -163,20 +167,21 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
         .join(
             originals.select(F.explode("bands").alias("band"), "doc_id")
             .groupBy("band")
-            .agg(F.min("doc_id").alias("hub"), F.count("*").alias("size"))
+            .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("size"))
             .where("size > 1"),
             "band",
         )
-        .select("band", "doc_id", "hub", "size")
+        .select("band", "doc_id", "low", "high", "size")
     )
     texts = materialize(
         docs.select(F.col("doc_id").cast("bigint"), "text")
         .join(members.select("doc_id").distinct(), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"])
     )
-    signatures = originals.select("doc_id", "n_shingles", "signature")
+    signatures = originals.select("doc_id", "n_shingles", "signature", "bands")
 
-    stars = members.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+    ends = members.select("doc_id", F.explode(F.array("low", "high")).alias("hub")).where("doc_id != hub")
+    stars = ends.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
     links = materialize(_linked(stars, texts, width, similarity))
     joined = connected_components(links)
 
@@ -204,12 +209,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
                     "component",
                     F.col("n_shingles").alias("n"),
                     "signature",
+                    "bands",
                     (F.col("own") <= F.col("other")).alias("left"),
                     (F.col("own") >= F.col("other")).alias("right"),
                 )
             ).alias("members")
         )
-        .select("members")
+        .select("band", "members")
         .mapInArrow(_similar(similarity), "a bigint, b bigint")
         .distinct()
     )
