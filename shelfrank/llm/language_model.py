@@ -26,9 +26,9 @@ from shelfrank.session import new_work_path, ship_package
 #: Hashes of the end of a text, which counts as a token, and of the place before its first word.
 END, START = np.uint64(0x8F14E45FCEEA167A), np.uint64(0x0B4E7A0E5FE84AD3)
 #: Tokens that a counting task gathers before it hands its counts on.
-GATHERED = 4_000_000
+GATHERED = 2_000_000
 #: Training tokens for each range of hashes.
-RANGE_TOKENS = 5_000_000
+RANGE_TOKENS = 2_500_000
 
 COUNTS = "part int, keys binary, counts binary"
 FILES = "part int, n bigint, total bigint, ones bigint, twos bigint, threes bigint, fours bigint"
