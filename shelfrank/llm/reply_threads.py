@@ -39,27 +39,29 @@ def _passages(text: Column) -> Column:
 
 
 def _to_roots(parents: DataFrame) -> DataFrame:
-    """Follow every message's parents to the first one, in steps that double in length."""
+    """Follow every message's parents to the first one, in steps that double in length.
+
+    Only messages that have not arrived take another step.
+    """
+    first = F.coalesce("parent_id", "message_id")
     step = materialize(
         parents.select(
-            "message_id",
-            F.col("parent_id").alias("next"),
-            F.array(F.struct("sent", "message_id")).alias("path"),
-        )
+            "message_id", first.alias("root"), F.col("parent_id").isNotNull().cast("long").alias("depth")
+        ).withColumn("arrived", F.col("depth") == 0)
     )
-    while not step.where("next is not null").isEmpty():
+    while not step.where("not arrived").isEmpty():
         above = step.select(
-            F.col("message_id").alias("next"), F.col("next").alias("further"), F.col("path").alias("path_above")
+            F.col("message_id").alias("root"),
+            F.col("root").alias("further"),
+            F.col("depth").alias("more"),
+            F.col("arrived").alias("there"),
         )
-        longer = materialize(
-            step.join(above, "next", "left").select(
-                "message_id",
-                F.col("further").alias("next"),
-                F.when(F.col("path_above").isNull(), F.col("path"))
-                .otherwise(F.concat("path_above", "path"))
-                .alias("path"),
-            )
+        moved = (
+            step.where("not arrived")
+            .join(above, "root")
+            .select("message_id", F.col("further").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), "there")
         )
+        longer = materialize(step.where("arrived").union(moved))
         discard(step)
         step = longer
     return step
@@ -71,10 +73,10 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     Reads ``message_id`` (bigint, unique), ``topic`` (messages of different
     topics aren't linked, null is a topic too), ``sent`` (bigint, a time),
     ``role`` and ``body``. Returns one row per message: ``conversation_id`` (the
-    message that began it), ``reply_path`` (time and id of each message from
-    there to this one; in this order a conversation reads reply by reply),
-    ``depth``, ``message_id``, ``parent_id``, ``role`` and ``text`` without
-    quotes.
+    message that began it), ``depth`` (replies from there to this one), ``sent``,
+    ``message_id``, ``parent_id``, ``role`` and ``text`` without quotes. Ordered
+    by ``depth``, ``sent`` and ``message_id``, a conversation shows every reply
+    after the message that it answers.
 
     Quoted passages are compared by a hash of their words with the own passages
     of earlier messages. The parent is found through the shallowest quote that
@@ -119,13 +121,13 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     placed = _to_roots(linked)
     text = F.trim(F.regexp_replace(_at_level(F.col("lines"), F.lit(0)), r"\n(?:[ \t]*\n)+", "\n\n"))
     return (
-        read.select("message_id", "role", F.regexp_replace(text, r"^\s+|\s+$", "").alias("text"))
+        read.select("message_id", "sent", "role", F.regexp_replace(text, r"^\s+|\s+$", "").alias("text"))
         .join(linked.select("message_id", "parent_id"), "message_id")
-        .join(placed.select("message_id", "path"), "message_id")
+        .join(placed.select("message_id", "root", "depth"), "message_id")
         .select(
-            F.col("path")[0]["message_id"].alias("conversation_id"),
-            F.col("path").alias("reply_path"),
-            (F.size("path") - 1).alias("depth"),
+            F.col("root").alias("conversation_id"),
+            "depth",
+            "sent",
             "message_id",
             "parent_id",
             "role",
