@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED = 600_000
 #: Characters that are split and encoded at once.
 _RUN_CHARS = 1 << 21
+#: Rows that are handed on at once.
+_ROWS = 1_000
+_BYTES = [bytes((b,)) for b in range(256)]
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -48,7 +52,11 @@ class RankQueue:
         if bucket is not None:
             bucket.append(position)
             return
-        self.buckets[rank] = [position]
+        self.fill(rank, [position])
+
+    def fill(self, rank: int, positions: list[int]) -> None:
+        """Make the bucket of a rank that has none."""
+        self.buckets[rank] = positions
         self.bottom[rank >> 6] |= 1 << (rank & 63)
         self.middle[rank >> 12] |= 1 << (rank >> 6 & 63)
         self.top |= 1 << (rank >> 12)
@@ -74,28 +82,32 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+        self.byte_pairs = np.array([[ranks.get(a + b, -1) for b in _BYTES] for a in _BYTES])
         self.split = regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}
 
-    def merge(self, pieces: list[bytes]) -> list[list[int]]:
-        """The ids of each piece: always the lowest rank first, from left to right."""
-        ranks, queue = self.ranks.get, RankQueue()
-        token = [bytes((b,)) for b in b"".join(pieces)]
-        n = len(token)
-        follows = list(range(1, n + 1))
-        before = list(range(-1, n - 1))
-        starts, at = [], 0
-        for piece in pieces:
-            starts.append(at)
-            if piece:
-                before[at] = -1
-                at += len(piece)
-                follows[at - 1] = -1
-        pair = [-1] * n
-        for i, j in enumerate(follows):
-            if j >= 0 and (rank := ranks(token[i] + token[j])) is not None:
-                pair[i] = rank
-                queue.push(rank, i)
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece, four bytes each: always the lowest rank first, from left to right."""
+        ranks, packed, queue = self.ranks.get, self.packed, RankQueue()
+        push = queue.push
+        data = b"".join(pieces)
+        token = list(map(_BYTES.__getitem__, data))
+        starts = np.cumsum([0, *map(len, pieces)])
+        ends = starts[1:][np.diff(starts) > 0]
+        places = np.arange(len(data))
+        follows, before = places + 1, places - 1
+        follows[ends - 1] = -1
+        before[ends[:-1]] = -1
+        codes = np.frombuffer(data, np.uint8)
+        first = np.full(len(data), -1)
+        first[:-1] = self.byte_pairs[codes[:-1], codes[1:]]
+        first[ends - 1] = -1
+        order = np.argsort(first, kind="stable")
+        order = order[np.searchsorted(first[order], 0) :]
+        for positions in np.split(order, np.flatnonzero(np.diff(first[order])) + 1) if len(order) else ():
+            queue.fill(int(first[positions[0]]), positions.tolist())
+        pair, starts, follows, before = first.tolist(), starts.tolist(), follows.tolist(), before.tolist()
         while queue.top:
             rank, positions = queue.pop_lowest()
             positions.sort()
@@ -115,7 +127,7 @@ class Encoder:
                     pair[i] = -1
                 else:
                     pair[i] = new
-                    queue.push(new, i)
+                    push(new, i)
                     lower = new < rank
                 left = before[i]
                 if left >= 0:
@@ -124,20 +136,20 @@ class Encoder:
                         pair[left] = -1
                     else:
                         pair[left] = new
-                        queue.push(new, left)
+                        push(new, left)
                         lower = lower or new < rank
                 if lower:
                     for rest in positions[k + 1 :]:
-                        queue.push(rank, rest)
+                        push(rank, rest)
                     break
         out = []
         for start, piece in zip(starts, pieces):
             ids = []
             i = start if piece else -1
             while i >= 0:
-                ids.append(self.ranks[token[i]])
+                ids.append(packed[token[i]])
                 i = follows[i]
-            out.append(ids)
+            out.append(b"".join(ids))
         return out
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
@@ -156,8 +168,7 @@ class Encoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = list(set().union(*run).difference(self.known))
-        for piece, ids in zip(new, self.merge([piece.encode() for piece in new])):
-            self.known[piece] = np.array(ids, "<u4").tobytes()
+        self.known.update(zip(new, self.merge([piece.encode() for piece in new])))
         for pieces in run:
             yield b"".join(map(self.known.__getitem__, pieces))
 
@@ -165,6 +176,12 @@ class Encoder:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(0, len(batch), _ROWS):
+            yield batch.slice(i, _ROWS)
+
+
 _encoders: dict[int, Encoder] = {}
 
 
@@ -198,9 +215,9 @@ def encode_documents(docs: DataFrame, rank_file: str, text: str = "text") -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks)
-        for batch in batches:
+        for batch in _slices(batches):
             ids = pa.array(encoder.encode(batch[text].to_pylist()), pa.binary())
-            counts = pa.array([len(x.as_py()) // 4 for x in ids], pa.int64())
+            counts = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), ids, counts], names=[*rest, "token_ids", "n_tokens"])
 
     narrow = docs.select(*rest, text)
@@ -215,7 +232,7 @@ def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks)
-        for batch in batches:
+        for batch in _slices(batches):
             texts = pa.array((encoder.decode(x.as_py() or b"") for x in batch["token_ids"]), pa.binary())
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), texts], names=[*rest, "decoded"])
 
