@@ -63,8 +63,8 @@ def _row_grams(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[np
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Toxic and unlabelled documents of a batch that hold each feature."""
-    for batch in batches:
+    """Toxic and unlabelled documents of a few rows that hold each feature."""
+    for batch in (b.slice(i, 2_000) for b in batches for i in range(0, len(b), 2_000)):
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         rows = list(_row_grams(batch["text"]))
         grams, at = np.unique(np.concatenate(rows), return_inverse=True)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES, _CHUNK_ROWS = 1 << 21, 1_000
 _BASE = 0x9E3779B97F4A7C55
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _IS_SPACE = np.zeros(256, bool)
@@ -42,19 +42,18 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table
 
 
-def text_chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def text_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Cut a text column into runs of rows of about two megabytes.
 
     Yields the lower-cased bytes of the run and the row boundaries in them.
     Null counts as empty. A longer single text makes a run of its own.
     """
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-        if isinstance(texts, pa.ChunkedArray):
-            texts = pa.concat_arrays(texts.chunks)
+    for i in range(0, len(texts), _CHUNK_ROWS):
+        yield from _bytes_of(texts.slice(i, _CHUNK_ROWS))
+
+
+def _bytes_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     texts = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    if not len(texts):
-        return
     _, offset_buffer, data_buffer = texts.buffers()
     bounds = np.frombuffer(offset_buffer, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data_buffer, np.uint8) if data_buffer else np.empty(0, np.uint8)
@@ -90,7 +89,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return mix(hashes), np.searchsorted(starts, bounds)
 
 
-def row_word_hashes(texts: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
+def row_word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
     """The word hashes of each row in turn."""
     for data, bounds in text_chunks(texts):
         hashes, at = word_hashes(data, bounds)
