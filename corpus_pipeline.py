@@ -40,8 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, and the text that they decode to."""
-    ranks = bpe.default_rank_file()
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks)
+    decoded = bpe.encode_documents(docs, bpe.default_rank_file(), decoded=True)
     return decoded.withColumn("text", decoded["decoded"].cast("string")).drop("decoded")
 
 

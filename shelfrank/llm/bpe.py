@@ -25,7 +25,7 @@ from shelfrank.session import ship_package
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pieces that a worker remembers before it starts afresh (about 150 bytes each).
-REMEMBERED = 600_000
+REMEMBERED = 500_000
 #: Characters that are split and encoded at once.
 _RUN_CHARS = 1 << 21
 #: Rows that are handed on at once.
@@ -201,28 +201,32 @@ def _broadcast(spark: SparkSession, rank_file: str):
     return spark.sparkContext.broadcast((hash(lines), lines))
 
 
-def encode_documents(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, rank_file: str, text: str = "text", decoded: bool = False) -> DataFrame:
     """``docs`` with its text column replaced by ``token_ids`` and ``n_tokens``.
 
     ``token_ids`` (binary) holds the ids as little-endian unsigned 32-bit
     integers, as token files for training do. Each match of the split pattern
     is encoded separately; there are no special tokens. Null and empty texts
     have no ids. Other columns and repeated rows pass through; columns that
-    already bear the new names are replaced.
+    already bear the new names are replaced. With ``decoded``, a column of that
+    name holds the bytes that the ids decode to.
     """
     ranks = _broadcast(docs.sparkSession, rank_file)
-    rest = [c for c in docs.columns if c not in (text, "token_ids", "n_tokens")]
+    rest = [c for c in docs.columns if c not in (text, "token_ids", "n_tokens", "decoded")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks)
         for batch in _slices(batches):
             ids = pa.array(encoder.encode(batch[text].to_pylist()), pa.binary())
             counts = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), ids, counts], names=[*rest, "token_ids", "n_tokens"])
+            new = {"token_ids": ids, "n_tokens": counts}
+            if decoded:
+                new["decoded"] = pa.array((encoder.decode(x.as_py()) for x in ids), pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), *new.values()], names=[*rest, *new])
 
     narrow = docs.select(*rest, text)
-    schema = narrow.select(*rest, F.lit(b"").alias("token_ids"), F.lit(0).cast("bigint").alias("n_tokens")).schema
-    return narrow.mapInArrow(run, schema)
+    new = [F.lit(b"").alias("token_ids"), F.lit(0).cast("bigint").alias("n_tokens"), F.lit(b"").alias("decoded")]
+    return narrow.mapInArrow(run, narrow.select(*rest, *new[: 3 if decoded else 2]).schema)
 
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -249,7 +253,7 @@ def token_round_trip(spark: SparkSession, root: str, rank_file: str | None = Non
     """Encode every text of ``documents``, decode the ids, and give digests of both."""
     rank_file = rank_file or default_rank_file()
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return decode_documents(encode_documents(docs, rank_file), rank_file).select(
+    return encode_documents(docs, rank_file, decoded=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -14,9 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CHUNK_BYTES, _CHUNK_ROWS = 1 << 21, 1_000
+_CHUNK_BYTES, _CHUNK_ROWS = 1 << 20, 1_000
 _BASE = 0x9E3779B97F4A7C55
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _powers: dict[int, np.ndarray] = {}
@@ -43,7 +45,7 @@ def _power_table(base: int, n: int) -> np.ndarray:
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Cut a text column into runs of rows of about two megabytes.
+    """Cut a text column into runs of rows of about a megabyte.
 
     Yields the lower-cased bytes of the run and the row boundaries in them.
     Null counts as empty. A longer single text makes a run of its own.
@@ -53,7 +55,7 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _bytes_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    texts = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offset_buffer, data_buffer = texts.buffers()
     bounds = np.frombuffer(offset_buffer, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data_buffer, np.uint8) if data_buffer else np.empty(0, np.uint8)
@@ -61,7 +63,7 @@ def _bytes_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     while first < len(texts):
         last = int(np.searchsorted(bounds, bounds[first] + _CHUNK_BYTES, "right")) - 1
         last = min(max(last, first + 1), len(texts))
-        yield data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
+        yield _LOWER[data[bounds[first] : bounds[last]]], bounds[first : last + 1] - bounds[first]
         first = last
 
 
