@@ -91,7 +91,7 @@ def _similar(similarity: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs of one block that may be similar, are still apart and share no earlier band."""
-        for batch in batches:
+        for batch in (b.slice(i, 100) for b in batches for i in range(0, len(b), 100)):
             for band, members in zip(batch["band"].to_pylist(), batch["members"].to_pylist()):
                 ids, groups, sizes = (np.array([m[c] for m in members]) for c in ("id", "component", "n"))
                 rows = np.frombuffer(b"".join(m["signature"] for m in members), np.uint8).reshape(len(ids), MINIMA)
