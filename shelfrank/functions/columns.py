@@ -117,11 +117,15 @@ def is_new_product(days: Column, window_days: int = 30) -> Column:
 # A brace that does not open a {n}, {n,} or {n,m} quantifier: Python reads it
 # as a literal, but the JVM's pattern syntax rejects it.
 _STRAY_BRACE = re.compile(r"\{(?!\d+(,\d*)?\})")
+# Escapes and character classes, in which a brace stands for itself.
+_QUOTED = re.compile(r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]", re.S)
+# A term with any of these may mean more than its own characters.
+_SPECIAL = r"[\\\[\](){}.*+?^$|]"
 
 
 @lru_cache(maxsize=65536)
 def _compiles(pattern: str) -> bool:
-    if _STRAY_BRACE.search(pattern):
+    if _STRAY_BRACE.search(_QUOTED.sub("_", pattern)):
         return False
     try:
         re.compile(pattern)
@@ -132,9 +136,8 @@ def _compiles(pattern: str) -> bool:
 
 @lru_cache(maxsize=65536)
 def _pattern(term: str, padded: bool):
-    if not _compiles(term):
-        return None
-    return re.compile(f" {term} " if padded else term)
+    pattern = f" {term} " if padded else term
+    return re.compile(pattern) if _compiles(term) and _compiles(pattern) else None
 
 
 def _matches(tags: pd.Series, terms: pd.Series, padded: bool) -> pd.Series:
@@ -161,6 +164,13 @@ def _regex_whole_words(tags: pd.Series, terms: pd.Series) -> pd.Series:
     return _matches(tags, terms, padded=True)
 
 
+def _unless_plain(term: Column, plain: Column, match, tags: Column) -> Column:
+    """Only terms with special characters, a small share, have their tags sent to Python."""
+    special = F.rlike(term, F.lit(_SPECIAL))
+    by_pattern = match(F.when(special, tags), F.when(special, term))
+    return F.when(tags.isNull() | term.isNull(), F.lit(None)).when(special, by_pattern).otherwise(plain)
+
+
 def term_in_tags(tags: str | Column, term: str | Column, literal: bool = False) -> Column:
     """1 if the term matches anywhere in the tags, as a case-sensitive pattern.
 
@@ -170,9 +180,8 @@ def term_in_tags(tags: str | Column, term: str | Column, literal: bool = False)
     matches the term as plain text, in the JVM.
     """
     t, q = _c(tags), _c(term)
-    if literal:
-        return flag(F.contains(t, q))
-    return _regex_anywhere(t, q)
+    plain = flag(F.contains(t, q))
+    return plain if literal else _unless_plain(q, plain, _regex_anywhere, t)
 
 
 def term_exact_word_match(
@@ -183,8 +192,7 @@ def term_exact_word_match(
     So ``ring`` does not match ``red rings``, and comma-joined tags are one
     word. Invalid patterns and null inputs give null, as in :func:`term_in_tags`.
     """
-    if literal:
-        padded_tags = F.concat(F.lit(" "), _c(tags), F.lit(" "))
-        padded_term = F.concat(F.lit(" "), _c(term), F.lit(" "))
-        return flag(F.contains(padded_tags, padded_term))
-    return _regex_whole_words(_c(tags), _c(term))
+    t, q = _c(tags), _c(term)
+    padded_tags = F.concat(F.lit(" "), t, F.lit(" "))
+    plain = flag(F.contains(padded_tags, F.concat(F.lit(" "), q, F.lit(" "))))
+    return plain if literal else _unless_plain(q, plain, _regex_whole_words, t)

@@ -99,14 +99,6 @@ MEDIAN_FILLED = [
     "term_content_ctr",
 ]
 
-# Flags that need a user column the user table may lack.
-USER_COLUMN_FEATURES = {
-    "user_new": "user_tenure_in_days",
-    "user_old": "user_tenure_in_days",
-    "user_is_female": "user_gender",
-    "user_is_male": "user_gender",
-}
-
 ROW_KEY = ["_row_a", "_row_b"]
 KEY_COLUMNS = ["split", SESSION, USER, CONTENT, *ROW_KEY]
 
@@ -185,8 +177,14 @@ def enriched_candidates(src: Sources) -> DataFrame:
         ],
         [USER, CONTENT],
     )
-    rows = jn.guarded_join(rows, product, CONTENT)
     rows = jn.join_same_day_price(rows, src.load("content_prices"))
+    # Right after the price join: the statistics then read no log a second time.
+    rows = session_zscores(
+        rows,
+        {"price_zscore": "selling_price", "rating_zscore": "content_rate_avg"},
+        keys=("split", SESSION),
+    )
+    rows = jn.guarded_join(rows, product, CONTENT)
     term = signal(src, TERM_CONTENT_CTR)
     rows = jn.guarded_join(
         rows, None if term is None else term.select(CONTENT, TERM, "term_content_ctr"), [CONTENT, TERM]
@@ -195,7 +193,7 @@ def enriched_candidates(src: Sources) -> DataFrame:
     rows = jn.guarded_join(rows, pair, [USER, CONTENT])
     flags = fx.product_flags("content_review_count", "content_rate_avg", "merchant_count")
     days = fx.freshness_days("ts_hour", "content_creation_date")
-    rows = rows.withColumns(
+    return rows.withColumns(
         {
             "price_to_rating": fx.price_to_rating("selling_price", "content_rate_avg"),
             **flags,
@@ -209,11 +207,6 @@ def enriched_candidates(src: Sources) -> DataFrame:
             ),
         }
     )
-    return session_zscores(
-        rows,
-        {"price_zscore": "selling_price", "rating_zscore": "content_rate_avg"},
-        keys=("split", SESSION),
-    )
 
 
 def feature_list(columns: list[str]) -> list[str]:
@@ -223,7 +216,10 @@ def feature_list(columns: list[str]) -> list[str]:
 
 
 def build_feature_tables(src: Sources) -> FeatureTables:
-    """Features of every train and test candidate, imputed with training medians."""
+    """Features of every train and test candidate, imputed with training medians.
+
+    Test rows have no labels; theirs are null.
+    """
     rows = enriched_candidates(src)
     features = feature_list(rows.columns)
     keep = KEY_COLUMNS + [c for c in LABELS if c in rows.columns] + features
@@ -231,7 +227,7 @@ def build_feature_tables(src: Sources) -> FeatureTables:
     median_cols = [c for c in MEDIAN_FILLED if c in features]
     medians = exact_medians(rows.where(F.col("split") == "train"), median_cols)
     filled = fill_with(rows, medians)
-    numeric_rest = [c for c in features + list(LABELS) if c not in median_cols]
+    numeric_rest = [c for c in features if c not in median_cols]
     filled = zero_fill(filled, numeric_rest)
     filled = filled.withColumns({f: F.col(f).cast("double") for f in features})
     return FeatureTables(filled, features, medians)

@@ -2,9 +2,7 @@
 
 Jobs that cut lineage, write intermediate tables or keep streaming progress
 need a folder every executor can reach. On a cluster that folder is the one
-named by ``spark.checkpoint.dir``; the library never invents a machine-local
-folder there. Only a local-mode session without the setting gets a private
-scratch folder, which is what tests and single-machine runs use.
+named by ``spark.checkpoint.dir``, or else one in the session's warehouse.
 """
 
 from __future__ import annotations
@@ -53,21 +51,15 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. When it is unset and the session runs
-    in local mode, a scratch folder is created and recorded in the setting;
-    on a cluster an unset value is an error, since executors could not share
-    a local path.
+    Read from ``spark.checkpoint.dir``. When that is unset, a folder in the
+    session's warehouse, which executors share as well, is used and recorded in
+    the setting.
     """
     base = spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
         base = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} must name a folder shared by all executors"
-            )
-        base = tempfile.mkdtemp(prefix="shelfrank-")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
         spark.conf.set(CHECKPOINT_CONF, base)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)

@@ -103,7 +103,6 @@ SOURCES: dict[str, SourceSpec] = {
                 ("user_gender", STRING),
             ),
             required=True,
-            optional_columns=frozenset({"user_tenure_in_days", "user_gender"}),
         ),
         SourceSpec(
             "content_search_log",

@@ -22,6 +22,7 @@ def test_feature_matrix_is_complete(spark):
         jn.join_same_day_price(src.load(name), prices).count() for name in ("train_sessions", "test_sessions")
     )
     assert rows.count() == expected
+    assert rows.where("split = 'test' and clicked is not null").isEmpty()
     medians = tables.medians
     assert set(medians) >= {"selling_price", "content_rate_avg", "content_ctr"}
 

@@ -146,13 +146,12 @@ def test_medians_fill_and_zero_fill(spark):
     assert [tuple(r) for r in filled] == [(100.0, 0.0), (2.5, 0.0)]
 
 
-@pytest.mark.parametrize("limit", [10, 200_000])
-def test_kth_smallest_matches_sort(spark, limit):
+def test_kth_smallest_matches_sort(spark):
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.integers(0, 50, 400), rng.normal(size=300), [3.0] * 200])
     df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "v double")
     ranks = [0, 1, 449, 450, 899]
-    got = kth_smallest(df, "v", ranks, collect_limit=limit, buckets=8)
+    got = kth_smallest(df, "v", ranks, buckets=8)
     expect = np.sort(values)
     assert got == {k: float(expect[k]) for k in ranks}
 
@@ -236,9 +235,40 @@ def test_priority_sample_extreme_rates(spark):
 def test_first_by_tie_large_group(spark, monkeypatch):
     from shelfrank.operators import selection
 
-    monkeypatch.setattr(selection, "COLLECT_LIMIT", 50)
+    monkeypatch.setattr(selection, "ORDERED_ROWS", 50)
     rows = spark.createDataFrame([(f"id{i:04d}",) for i in range(400)], "id string")
     got = sorted(r[0] for r in selection._first_by_tie(rows, "id", 123, largest=True).collect())
     assert got == sorted(f"id{i:04d}" for i in range(400))[-123:]
     got = sorted(r[0] for r in selection._first_by_tie(rows, "id", 7, largest=False).collect())
     assert got == [f"id{i:04d}" for i in range(7)]
+
+
+@pytest.mark.parametrize(
+    "term,anywhere,words",
+    [
+        ("ring", 1, 0),
+        ("red", 1, 1),
+        (r"a\{b", 1, 1),
+        ("a[{]b", 1, 1),
+        ("a{b", None, None),
+        ("(?i)RED", 1, None),
+        ("r.d", 1, 1),
+        ("(", None, None),
+        (None, None, None),
+    ],
+)
+def test_terms_match_as_patterns(spark, term, anywhere, words):
+    row = spark.createDataFrame([("red rings a{b", term)], "tags string, term string")
+    got = row.select(fx.term_in_tags("tags", "term"), fx.term_exact_word_match("tags", "term")).first()
+    assert tuple(got) == (anywhere, words)
+
+
+def test_absent_required_column_fails(spark, tmp_path):
+    from shelfrank.sources import MissingInputError, Sources
+    from shelfrank.sources.checks import input_schema_report
+    from tests.conftest import data_root
+
+    users = spark.read.parquet(f"{data_root('sf0.001')}/user_metadata.parquet").drop("user_gender")
+    users.write.parquet(str(tmp_path / "users"))
+    with pytest.raises(MissingInputError):
+        input_schema_report(Sources(spark, data_root("sf0.001"), {"user_metadata": str(tmp_path / "users")}))
