@@ -7,13 +7,13 @@ from pathlib import Path
 import pytest
 
 import shelfrank.plans as plans_pkg
-from shelfrank.plans import enrich, evaluation, features, inputs, learning, ranking, signals, splits
+from shelfrank.plans import enrich, evaluation, features, inputs, learning, ranking, reports, signals, splits
 from shelfrank.streaming import rollups as streaming
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duckdb_rows
 
 SQL_DIR = Path(plans_pkg.__file__).parent / "sql"
-MODULES = [enrich, evaluation, features, inputs, learning, ranking, signals, splits, streaming]
+MODULES = [enrich, evaluation, features, inputs, learning, ranking, reports, signals, splits, streaming]
 
 
 def _jobs():
