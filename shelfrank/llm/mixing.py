@@ -148,7 +148,11 @@ def _plan(docs: DataFrame, block_words: int, seed: int) -> tuple[DataFrame, Data
 
 
 def _pieces(placed: DataFrame, uses: DataFrame, block_words: int) -> DataFrame:
-    """Documents that hold words, cut at block borders, with the uses of each block."""
+    """Documents that hold words, cut at block borders, with the uses of each block.
+
+    The hint keeps Spark from broadcasting the blocks: it takes them for as few
+    as the shards that they are drawn from.
+    """
     first, last = F.col("start"), F.col("start") + F.col("size") - 1
     cut = placed.where("size > 0").select(
         "*",
@@ -157,7 +161,7 @@ def _pieces(placed: DataFrame, uses: DataFrame, block_words: int) -> DataFrame:
     begin = F.greatest(F.col("block") * block_words, first)
     end = F.least((F.col("block") + 1) * block_words, last + 1)
     return cut.select("*", (begin - first).alias("begin"), (end - first).alias("end")).join(
-        uses, ["source_index", "block"], "left"
+        uses.hint("merge"), ["source_index", "block"], "left"
     )
 
 
@@ -243,7 +247,7 @@ def mix_texts(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 17) -
     )
     count = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     whole = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("id"), count.alias("n"))
-    joined = whole.join(cuts, F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("n") == F.col("words")))
+    joined = whole.join(cuts.hint("merge"), F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("n") == F.col("words")))
     return joined.select("row.*", "words", "pieces").mapInArrow(_cut(docs.columns), docs.schema)
 
 
