@@ -13,6 +13,8 @@ TABLES = [
     "train_sessions",
     "test_sessions",
     "content_metadata",
+    "term_search_log",
+    "user_term_log",
     "content_prices",
     "user_metadata",
     "content_search_log",
