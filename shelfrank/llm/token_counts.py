@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm.bpe import default_rank_file, encode_documents
+from shelfrank.session import materialize
 
 #: Lengths whose suffix sums are made in one task.
 SPAN = 1024
@@ -21,12 +22,12 @@ def length_table(lengths: DataFrame) -> DataFrame:
     context limit of this length keeps and cuts off). Null lengths count as 0.
     An empty input gives an empty table.
 
-    The histogram has as many rows as there are lengths. Its suffix sums are
+    The histogram is written down once, with a row for each length. Its suffix sums are
     made within spans of ``SPAN`` lengths and then over the spans' totals, of
     which there is one for every ``SPAN`` tokens of the longest document.
     """
-    counts = lengths.groupBy(F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("length")).agg(
-        F.count("*").alias("docs")
+    counts = materialize(
+        lengths.groupBy(F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("length")).agg(F.count("*").alias("docs"))
     )
     counts = counts.withColumn("tokens", F.col("length") * F.col("docs")).withColumn(
         "span", F.floor(F.col("length") / SPAN)
