@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.plans.common import open_sources
+from shelfrank.operators.drift import distribution_gaps, value_counts
+from shelfrank.operators.joins import join_same_day_price, join_signals
+from shelfrank.plans.common import content_signals, open_sources
 from shelfrank.sources.schemas import CONTENT, SESSION, TERM, USER
 
-
+#: Columns of the price snapshots that a ranker reads as they are.
+PRICE_SIGNALS = ["selling_price", "original_price", "content_review_count", "content_rate_avg"]
 
 def search_term_report(spark: SparkSession, root: str) -> DataFrame:
     """Per search term: how much it is searched, clicked and ordered from, to find terms that fail.
@@ -51,3 +54,20 @@ def search_term_report(spark: SparkSession, root: str) -> DataFrame:
         "ordered_sessions",
         "products_shown",
     )
+
+
+def signal_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each ranking signal of the test candidates lies from that of training.
+
+    One row per signal: rows and share of nulls on either side, and the
+    greatest distance ``ks`` between the two distributions (0 to 1). A
+    candidate with two price snapshots on its day counts twice for prices. The
+    rates of an absent log are null throughout.
+    """
+    src = open_sources(spark, root)
+    rates = content_signals(src)
+    names = [c for _, _, cols in rates for c in cols]
+    sides = [src.load("train_sessions"), src.load("test_sessions")]
+    by_log = value_counts(*[join_signals(side, rates) for side in sides], names)
+    by_price = value_counts(*[join_same_day_price(side, src.load("content_prices")) for side in sides], PRICE_SIGNALS)
+    return distribution_gaps(by_log.union(by_price))

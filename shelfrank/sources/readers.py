@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfrank.session import ship_package
-from shelfrank.sources.schemas import SOURCES, SourceSpec
+from shelfrank.sources.schemas import SOURCES, TERM_LOGS, SourceSpec
 
 
 class MissingInputError(RuntimeError):
@@ -142,7 +142,7 @@ class Sources:
     def optional(self, name: str) -> DataFrame | None:
         """An optional log, or ``None`` when it is absent, incomplete or empty."""
         if name not in self._frames:
-            spec = SOURCES[name]
+            spec = SOURCES.get(name) or TERM_LOGS[name]
             frame, reason = self._read(spec)
             if frame is not None and frame.isEmpty():
                 frame, reason = None, "no rows"

@@ -185,3 +185,11 @@ SOURCES: dict[str, SourceSpec] = {
         ),
     ]
 }
+
+_SEARCH_COUNTERS = (("log_date", DATE), ("total_search_impression", LONG), ("total_search_click", LONG))
+
+#: Optional logs by search term, which only some jobs read.
+TERM_LOGS: dict[str, SourceSpec] = {
+    "term_search_log": SourceSpec("term_search_log", ((TERM, STRING), *_SEARCH_COUNTERS), required=False),
+    "user_term_log": SourceSpec("user_term_log", ((USER, STRING), (TERM, STRING), *_SEARCH_COUNTERS), required=False),
+}
