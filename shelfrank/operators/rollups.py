@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import flag, smoothed_ratio
@@ -45,12 +45,16 @@ class SignalSpec:
         return [*self.sums, *self.rates, *self.flags]
 
 
+def signal_columns(spec: SignalSpec) -> list[Column]:
+    """The spec's sums, rates and flags, over a frame that holds the sums."""
+    rates = [smoothed_ratio(n, d).alias(r) for r, (n, d) in spec.rates.items()]
+    flags = [flag(F.col(base) > 0).alias(f) for f, base in spec.flags.items()]
+    return [*[F.col(c) for c in spec.sums], *rates, *flags]
+
+
 def build_signal(spec: SignalSpec, log: DataFrame) -> DataFrame:
     """Roll up ``log`` by the spec's keys and add its rates and flags."""
-    out = log_rollup(log, list(spec.keys), spec.sums)
-    extra = [smoothed_ratio(n, d).alias(r) for r, (n, d) in spec.rates.items()]
-    extra += [flag(F.col(base) > 0).alias(f) for f, base in spec.flags.items()]
-    return out.select(*spec.keys, *spec.sums, *extra)
+    return log_rollup(log, list(spec.keys), spec.sums).select(*spec.keys, *signal_columns(spec))
 
 
 _SEARCH = {"impr": "total_search_impression", "click": "total_search_click"}

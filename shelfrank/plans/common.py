@@ -9,6 +9,7 @@ from shelfrank.operators.rollups import (
     CONTENT_CTR,
     CONTENT_CVR,
     TERM_CONTENT_CTR,
+    USER_CONTENT_CTR,
     USER_CONTENT_FUNNEL,
     USER_CVR,
     USER_SEARCH_CTR,
@@ -17,6 +18,17 @@ from shelfrank.operators.rollups import (
 )
 from shelfrank.sources import SOURCES, Sources
 
+#: The rollup of each product and user log.
+LOG_SIGNALS = [
+    CONTENT_CTR,
+    CONTENT_CVR,
+    TERM_CONTENT_CTR,
+    USER_CVR,
+    USER_SEARCH_CTR,
+    USER_CONTENT_CTR,
+    USER_CONTENT_FUNNEL,
+]
+
 
 def open_sources(spark: SparkSession, root: str | Sources) -> Sources:
     return root if isinstance(root, Sources) else Sources(spark, root)

@@ -9,6 +9,7 @@ other numeric column with 0.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -131,18 +132,12 @@ class FeatureTables:
         return self.rows.where(F.col("split") == "test")
 
 
-def enriched_candidates(src: Sources) -> DataFrame:
-    """Stacked train and test rows with every join and row feature, before imputation."""
-    train = with_row_key(src.load("train_sessions")).withColumn("split", F.lit("train"))
-    test = with_row_key(src.load("test_sessions")).withColumn("split", F.lit("test"))
-    rows = train.unionByName(test, allowMissingColumns=True)
-    rows = rows.withColumns(
-        {
-            "hour_of_day": fx.hour_of_day("ts_hour"),
-            "day_of_week": fx.iso_weekday("ts_hour"),
-        }
-    )
-    # One dimension per join key, so the candidates are shuffled once per key.
+def with_log_signals(src: Sources, rows: DataFrame) -> DataFrame:
+    """Add product and user attributes and every signal of the whole logs.
+
+    There is one dimension per join key, so the candidates are shuffled once
+    per key.
+    """
     metadata = src.load("content_metadata")
     product = jn.combine_dimensions(
         [
@@ -177,6 +172,34 @@ def enriched_candidates(src: Sources) -> DataFrame:
         ],
         [USER, CONTENT],
     )
+    term = signal(src, TERM_CONTENT_CTR)
+    rows = jn.guarded_join(rows, product, CONTENT)
+    rows = jn.guarded_join(
+        rows, None if term is None else term.select(CONTENT, TERM, "term_content_ctr"), [CONTENT, TERM]
+    )
+    rows = jn.guarded_join(rows, user, USER)
+    return jn.guarded_join(rows, pair, [USER, CONTENT])
+
+
+def with_attributes(src: Sources, rows: DataFrame) -> DataFrame:
+    """Add product and user attributes only, to rows that have their log signals."""
+    rows = jn.join_content_metadata(rows, src.load("content_metadata"))
+    return jn.join_user_profile(rows, src.load("user_metadata"))
+
+
+def enriched_candidates(
+    src: Sources, rows: DataFrame, add_signals: Callable[[Sources, DataFrame], DataFrame] = with_log_signals
+) -> DataFrame:
+    """``rows`` of sessions with every join and row feature, before imputation.
+
+    ``split`` tells training rows from test rows; z-scores stay within it.
+    """
+    rows = rows.withColumns(
+        {
+            "hour_of_day": fx.hour_of_day("ts_hour"),
+            "day_of_week": fx.iso_weekday("ts_hour"),
+        }
+    )
     rows = jn.join_same_day_price(rows, src.load("content_prices"))
     # Right after the price join: the statistics then read no log a second time.
     rows = session_zscores(
@@ -184,13 +207,7 @@ def enriched_candidates(src: Sources) -> DataFrame:
         {"price_zscore": "selling_price", "rating_zscore": "content_rate_avg"},
         keys=("split", SESSION),
     )
-    rows = jn.guarded_join(rows, product, CONTENT)
-    term = signal(src, TERM_CONTENT_CTR)
-    rows = jn.guarded_join(
-        rows, None if term is None else term.select(CONTENT, TERM, "term_content_ctr"), [CONTENT, TERM]
-    )
-    rows = jn.guarded_join(rows, user, USER)
-    rows = jn.guarded_join(rows, pair, [USER, CONTENT])
+    rows = add_signals(src, rows)
     flags = fx.product_flags("content_review_count", "content_rate_avg", "merchant_count")
     days = fx.freshness_days("ts_hour", "content_creation_date")
     return rows.withColumns(
@@ -215,19 +232,22 @@ def feature_list(columns: list[str]) -> list[str]:
     return fixed + [f for f in OPTIONAL_FEATURES if f in present]
 
 
+def fill_features(rows: DataFrame, features: list[str], medians: dict[str, float | None]) -> DataFrame:
+    """Features as doubles without nulls: ``medians`` first, 0 for all others."""
+    filled = zero_fill(fill_with(rows, medians), [c for c in features if c not in medians])
+    return filled.withColumns({f: F.col(f).cast("double") for f in features})
+
+
 def build_feature_tables(src: Sources) -> FeatureTables:
     """Features of every train and test candidate, imputed with training medians.
 
     Test rows have no labels; theirs are null.
     """
-    rows = enriched_candidates(src)
+    train = with_row_key(src.load("train_sessions")).withColumn("split", F.lit("train"))
+    test = with_row_key(src.load("test_sessions")).withColumn("split", F.lit("test"))
+    rows = enriched_candidates(src, train.unionByName(test, allowMissingColumns=True))
     features = feature_list(rows.columns)
     keep = KEY_COLUMNS + [c for c in LABELS if c in rows.columns] + features
     rows = materialize(rows.select(*keep))
-    median_cols = [c for c in MEDIAN_FILLED if c in features]
-    medians = exact_medians(rows.where(F.col("split") == "train"), median_cols)
-    filled = fill_with(rows, medians)
-    numeric_rest = [c for c in features if c not in median_cols]
-    filled = zero_fill(filled, numeric_rest)
-    filled = filled.withColumns({f: F.col(f).cast("double") for f in features})
-    return FeatureTables(filled, features, medians)
+    medians = exact_medians(rows.where(F.col("split") == "train"), [c for c in MEDIAN_FILLED if c in features])
+    return FeatureTables(fill_features(rows, features, medians), features, medians)

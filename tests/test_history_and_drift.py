@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from shelfrank.operators.drift import distribution_gaps, value_counts
-from shelfrank.operators.history import PAST_RATES, join_past_rates
+from shelfrank.operators.history import join_past_signals
+from shelfrank.operators.rollups import CONTENT_CTR
 
 
 def test_rates_stop_before_the_day_of_the_search(spark):
@@ -18,8 +19,7 @@ def test_rates_stop_before_the_day_of_the_search(spark):
         [("a", day(1), 10, 1), ("a", day(2), None, 2), ("a", day(3), 10, 10), (None, day(1), 5, 5), ("b", day(2), None, None)],
         "content_id_hashed string, log_date timestamp_ntz, total_search_impression long, total_search_click long",
     )
-    rate = next(r for r in PAST_RATES if r.name == "content_ctr")
-    rows = join_past_rates(sessions, [(rate, log)]).collect()
+    rows = join_past_signals(sessions, [(CONTENT_CTR, log)], ["content_ctr"]).collect()
     found = sorted((r[0] or "", r[1].day, None if r[2] is None else round(r[2], 4)) for r in rows if r[0] != "a" or r[1].day > 1)
     assert found == [("", 9, None), ("a", 3, 0.3), ("a", 3, 0.3), ("a", 4, 0.65), ("b", 9, 0.0)]
     assert [r[2] for r in rows if r[0] == "a" and r[1].day == 1] == [None]
