@@ -24,6 +24,8 @@ BANDS, ROWS = 32, 4
 MINIMA = 512
 #: Pairs are confirmed on full sets if their estimate is within this much of the threshold (four standard errors).
 MARGIN = 0.07
+#: Bytes of texts or signatures that a Python worker holds at once; a longer row makes a batch of its own.
+BATCH_BYTES = 8 << 20
 #: Members of one bucket that are compared at once.
 BLOCK = 1000
 
@@ -137,6 +139,17 @@ def _linked(pairs: DataFrame, texts: DataFrame, width: int, similarity: float) -
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(width, similarity), "a bigint, b bigint")
 
 
+def _in_small_batches(df: DataFrame) -> DataFrame:
+    """``materialize``, with Arrow batches of ``BATCH_BYTES`` between Spark and Python."""
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = conf.get(name)
+    conf.set(name, BATCH_BYTES)
+    try:
+        return materialize(df)
+    finally:
+        conf.set(name, before)
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """Group documents whose sets of ``width``-word runs are similar.
 
@@ -157,7 +170,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
     """
     spark = docs.sparkSession
     ship_package(spark)
-    sketches = materialize(sketch_documents(docs, width))
+    sketches = _in_small_batches(sketch_documents(docs, width))
     sets = sketches.where("digest is not null and doc_id is not null")
     copies = sets.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     originals = sets.join(copies, [sets.digest == copies.digest, sets.doc_id == copies.first_id], "left_semi")
@@ -182,7 +195,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
 
     ends = members.select("doc_id", F.explode(F.array("low", "high")).alias("hub")).where("doc_id != hub")
     stars = ends.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
-    links = materialize(_linked(stars, texts, width, similarity))
+    links = _in_small_batches(_linked(stars, texts, width, similarity))
     joined = connected_components(links)
 
     placed = members.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
@@ -219,7 +232,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
         .mapInArrow(_similar(similarity), "a bigint, b bigint")
         .distinct()
     )
-    more = materialize(_linked(compared, texts, width, similarity))
+    more = _in_small_batches(_linked(compared, texts, width, similarity))
     components = connected_components(joined.union(more))
     discard(members, texts, links, more)
 
