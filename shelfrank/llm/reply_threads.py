@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.session import discard, materialize
@@ -67,6 +67,39 @@ def _to_roots(parents: DataFrame) -> DataFrame:
     return step
 
 
+def _with_originals(quotes: DataFrame, written: DataFrame) -> DataFrame:
+    """Quotes with the latest earlier message that wrote their passage, as ``original``.
+
+    Passages are dealt in order of time into ranges of about equal size, so that
+    a frequent one spans several. A quote without a writer in its own range can
+    only have the last one of all earlier ranges.
+    """
+    key, writer = ["topic", "passage"], F.struct("sent", "message_id")
+    columns = [*key, "sent", "message_id"]
+    ranges = materialize(
+        quotes.select(*columns, "level", F.lit(False).alias("own"))
+        .union(written.select(*columns, F.lit(0), F.lit(True)))
+        .repartitionByRange(*columns)
+        .withColumn("range", F.spark_partition_id())
+    )
+    last = F.max(F.when(F.col("own"), F.struct(*key, writer.alias("writer"))))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ranges.groupBy("range").agg(last.alias("end")).select("range", F.max("end").over(earlier).alias("end"))
+    # Of one message, the quotes come before its own passages: none quotes itself.
+    so_far = Window.partitionBy("range", *key).orderBy("sent", "message_id", "own").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    same = (F.col("end.topic") == F.col("topic")) & (F.col("end.passage") == F.col("passage"))
+    return (
+        ranges.withColumn("here", F.max(F.when(F.col("own"), writer)).over(so_far))
+        .where("not own")
+        .join(F.broadcast(ends), "range")
+        .withColumn("original", F.coalesce("here", F.when(same, F.col("end.writer"))))
+        .where("original is not null")
+        .select("message_id", "level", "original")
+    )
+
+
 def reply_threads(messages: DataFrame) -> DataFrame:
     """Link messages to those they quote and order them as conversations.
 
@@ -81,10 +114,10 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     Quoted passages are compared by a hash of their words with the own passages
     of earlier messages. The parent is found through the shallowest quote that
     has an original; of several, the latest message counts. A passage that was
-    written more than once belongs to the message that wrote it first. Messages
-    without such a quote begin a conversation. A null body is an empty text; rows
-    without ``message_id`` are left out, and of rows that repeat one the earliest
-    stays.
+    written more than once belongs to the latest message before the quote that
+    wrote it. Messages without such a quote begin a conversation. A null body is
+    an empty text; rows without ``message_id`` are left out, and of rows that
+    repeat one the earliest stays.
     """
     read = materialize(
         messages.where(F.col("message_id").isNotNull())
@@ -100,10 +133,8 @@ def reply_threads(messages: DataFrame) -> DataFrame:
         .select("message_id", "m.*")
     )
     deepest = F.array_max(F.transform("lines", lambda x: x["level"]))
-    originals = (
-        read.select("message_id", "topic", "sent", F.explode(_passages(_at_level(F.col("lines"), F.lit(0)))).alias("passage"))
-        .groupBy("topic", "passage")
-        .agg(F.min(F.struct("sent", "message_id")).alias("original"))
+    written = read.select(
+        "message_id", "topic", "sent", F.explode(_passages(_at_level(F.col("lines"), F.lit(0)))).alias("passage")
     )
     quotes = (
         read.where(deepest > 0)
@@ -111,8 +142,7 @@ def reply_threads(messages: DataFrame) -> DataFrame:
         .select("message_id", "topic", "sent", "level", F.explode(_passages(_at_level(F.col("lines"), F.col("level")))).alias("passage"))
     )
     parents = (
-        quotes.join(originals, ["topic", "passage"])
-        .where(F.col("original") < F.struct("sent", "message_id"))
+        _with_originals(quotes, written)
         .groupBy("message_id")
         .agg(F.max(F.struct((-F.col("level")).alias("near"), "original")).alias("best"))
         .select("message_id", F.col("best.original.message_id").alias("parent_id"))

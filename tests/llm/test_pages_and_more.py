@@ -74,6 +74,23 @@ def test_reply_threads(spark):
     assert reply_threads.reply_threads(table.limit(0)).count() == 0
 
 
+def test_repeated_passages_belong_to_their_latest_writer(spark):
+    """Made-up mail in which few short texts repeat, compared with a search through all earlier messages."""
+    draw = random.Random(3)
+    said = [(i, draw.choice("ab"), i // 2, draw.choice(["Yes.", "Thanks.", "No."])) for i in range(300)]
+    quoted = [draw.choice(["Yes.", "Thanks.", "Never said.", None]) for _ in said]
+    mail = [(i, t, sent, "user", f"{text}\n> {q}" if q else text) for (i, t, sent, text), q in zip(said, quoted)]
+    want = {i: max((j for j, u, _, x in said[:i] if (u, x) == (t, q)), default=None) for (i, t, _, _), q in zip(said, quoted)}
+    table = spark.createDataFrame(mail, "message_id bigint, topic string, sent bigint, role string, body string")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    for joined_ranges in ("true", "false"):
+        spark.conf.set(setting, joined_ranges)
+        try:
+            assert {r.message_id: r.parent_id for r in reply_threads.reply_threads(table).collect()} == want
+        finally:
+            spark.conf.set(setting, "true")
+
+
 def test_long_chain_of_replies(spark):
     draw = random.Random(1)
     texts = ["".join(draw.choices("abcdefgh", k=12)) for _ in range(70)]
