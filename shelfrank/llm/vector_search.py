@@ -18,16 +18,35 @@ from shelfrank.session import materialize, ship_package
 QUERY_BLOCK, CANDIDATE_BLOCK = 2_048, 8_192
 #: Dimensions added at a time.
 STEP = 16
-#: Components must be smaller than this, so that sums of up to 4,096 products are exact in a double.
-LIMIT = 1 << 20
+#: Whole numbers below this are exact in a double, and so are sums of products that stay below it.
+EXACT = 2.0**52
+
+
+def _whole_scores(query: np.ndarray, columns: np.ndarray) -> list[int]:
+    """Inner products with each column, in whole numbers of any size."""
+    whole = [int(x) for x in query.tolist()]
+    return [sum(a * int(b) for a, b in zip(whole, column)) for column in columns.T.tolist()]
+
+
+def _sortable(score: int) -> bytes:
+    """Bytes that sort as the whole numbers do."""
+    size = (score.bit_length() + 7) // 8
+    key = (0x8000 + size).to_bytes(2, "big") + abs(score).to_bytes(size, "big")
+    return key if score >= 0 else bytes(255 - b for b in key)
+
+
+def _nearest_double(score: int) -> float:
+    return float(score) if score.bit_length() < 1024 else float("inf") * (1 if score > 0 else -1)
 
 
 def best_matches(
     queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[list[int], list[int], list[int]]:
     """The ``k`` best candidates of each query, other than itself: query ids, candidate ids and scores.
 
-    Rows are vectors of whole numbers. Equal scores go to the smaller id.
+    Rows are vectors of whole numbers. Equal scores go to the smaller id. If
+    vectors are so long that sums may be rounded, the bounds allow for that, and
+    what could still be among the best is scored again in whole numbers.
     """
     by_id = np.argsort(ids, kind="stable")
     ids = ids[by_id]
@@ -41,7 +60,13 @@ def best_matches(
         return [np.sqrt(squares[i + STEP :].sum(axis=0)) * (1 + 1e-9) for i in steps]
 
     left_of, left_in_query = mass_after(columns**2), mass_after(queries.T**2)
-    out = []
+    lengths, query_lengths = np.sqrt((columns**2).sum(axis=0)), np.sqrt((queries**2).sum(axis=1))
+    longest = lengths.max(initial=0) * query_lengths.max(initial=0)
+    rounded, bounded = not longest < EXACT, np.isfinite(longest)
+    if rounded:
+        _, first, kind = np.unique(columns.T, axis=0, return_index=True, return_inverse=True)
+        alike = first[kind.reshape(-1)]
+    out: tuple[list[int], list[int], list[int]] = ([], [], [])
     for q, (query, own) in enumerate(zip(queries, query_ids)):
         alive = np.flatnonzero(ids != own)
         scores = np.zeros(len(alive))
@@ -52,17 +77,28 @@ def best_matches(
                 scores = scores + (query[i : i + STEP] @ rows)[alive]
             else:
                 scores = scores + query[i : i + STEP] @ rows
-            if len(alive) <= k or i + STEP >= len(columns):
+            at_end = i + STEP >= len(columns)
+            if len(alive) <= k or not bounded or (at_end and not rounded):
                 continue
-            slack = left_of[n][alive] * left_in_query[n][q]
+            slack = 0 if at_end else left_of[n][alive] * left_in_query[n][q]
+            if rounded:
+                slack = slack + lengths[alive] * (query_lengths[q] * (len(columns) + 8) / EXACT)
             bar = np.partition(scores - slack, -k)[-k]
             keep = scores + slack >= bar
-            if keep.sum() < 0.7 * len(alive):
+            if at_end or keep.sum() < 0.7 * len(alive):
                 alive, scores = alive[keep], scores[keep]
-                part = columns[:, alive]
-        top = np.lexsort((ids[alive], -scores))[:k]
-        out.append((np.full(len(top), own), ids[alive[top]], scores[top].astype(np.int64)))
-    return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.empty(0, np.int64),) * 3
+                part = None if at_end else columns[:, alive]
+        if rounded:
+            kinds, kind = np.unique(alike[alive], return_inverse=True)
+            whole = _whole_scores(query, columns[:, kinds])
+            best = sorted((-whole[n], i) for n, i in zip(kind.tolist(), ids[alive].tolist()))[:k]
+            found, values = [i for _, i in best], [-score for score, _ in best]
+        else:
+            top = np.lexsort((ids[alive], -scores))[:k]
+            found, values = ids[alive[top]].tolist(), scores[top].astype(np.int64).tolist()
+        for column, more in zip(out, ([int(own)] * len(found), found, values)):
+            column += more
+    return out
 
 
 def _matrix(column: pa.ChunkedArray, dim: int) -> np.ndarray:
@@ -74,11 +110,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
 
     Reads ``vec_id`` and ``embedding``; each component x counts as
     ``floor(scale * x)``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
-    ``score``; equal scores go to the smaller ``vec_id``. A query isn't its own
+    ``score``; equal scores go to the smaller ``vec_id``. Ranks follow the exact
+    scores, and ``score`` is the double nearest to each. A query isn't its own
     match. Rows take no part if the id or vector is null or empty, or if a
-    component is null, not finite, or 2**20 or more after scaling. Of rows that
-    repeat a ``vec_id`` the least vector counts. Vectors are compared with
-    those of their own length.
+    scaled component is null or not finite. Of rows that repeat a ``vec_id`` the
+    least vector counts. Vectors are compared with those of their own length.
 
     Queries and candidates are dealt into blocks and every block of queries
     meets every block of candidates in a task of its own; only each query's best
@@ -86,10 +122,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    fits = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < LIMIT - 1)
+    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
+    # Doubles from EXACT * 2 on have no fraction, and a bigint may not hold them.
+    whole = F.transform(scaled, lambda x: F.when(F.abs(x) < 2 * EXACT, F.floor(x).cast("double")).otherwise(x))
+    finite = lambda x: x.isNotNull() & (F.abs(x) < float("inf"))
     usable = materialize(
-        vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & F.forall("embedding", fits))
+        vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & F.forall(scaled, finite))
         .select(F.col("vec_id").cast("bigint").alias("vec_id"), whole.alias("v"))
         .groupBy("vec_id")
         .agg(F.min("v").alias("v"))
@@ -104,22 +142,30 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
         return rows.select("dim", block, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other), "vec_id", "v")
 
     def search(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        found = (np.empty(0, np.int64),) * 3
+        found: tuple[list[int], list[int], list[int]] = ([], [], [])
         if len(left) and len(right):
             dim = key[0].as_py()
             found = best_matches(
                 _matrix(left["v"], dim), left["vec_id"].to_numpy(), _matrix(right["v"], dim), right["vec_id"].to_numpy(), k
             )
-        return pa.table([pa.array(x, pa.int64()) for x in found], names=["query_id", "vec_id", "score"])
+        query_ids, ids, scores = found
+        return pa.table(
+            {
+                "query_id": pa.array(query_ids, pa.int64()),
+                "vec_id": pa.array(ids, pa.int64()),
+                "score": pa.array([_nearest_double(x) for x in scores], pa.float64()),
+                "exact": pa.array([_sortable(x) for x in scores], pa.binary()),
+            }
+        )
 
     keys = ["dim", "q", "c"]
     best = (
         dealt(queries, "q", n_queries, "c", n_candidates)
         .groupBy(*keys)
         .cogroup(dealt(usable, "c", n_candidates, "q", n_queries).groupBy(*keys))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+        .applyInArrow(search, "query_id bigint, vec_id bigint, score double, exact binary")
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(F.desc("exact"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
     )

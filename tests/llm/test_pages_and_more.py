@@ -50,6 +50,25 @@ def test_nearest_vectors_match_brute_force(spark):
     assert vector_search.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_long_vectors_are_ranked_exactly(spark, monkeypatch):
+    """Lengths from 1 to the largest floats, with scores that differ by less than a double shows."""
+    monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 100)
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(300, 40)) * 10.0 ** draw.integers(0, 38, size=(300, 1))
+    vectors[100:200] = np.round(draw.normal(size=(100, 40)) * 5_000)
+    vectors[200:260] = vectors[100]
+    vectors[200:230, 0] += draw.integers(-3, 4, size=30)
+    vectors = vectors.astype(np.float32)
+    whole = [[int(np.floor(256 * x)) for x in v] for v in vectors.astype(float)]
+    want = set()
+    for q in range(0, 300, 10):
+        scores = [sum(a * b for a, b in zip(v, whole[q])) for v in whole]
+        best = sorted((i for i in range(300) if i != q), key=lambda i: (-scores[i], i))[:5]
+        want |= {(q, n, i, float(scores[i])) for n, i in enumerate(best, 1)}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    assert {tuple(r) for r in vector_search.nearest_vectors(table, F.col("vec_id") % 10 == 0).collect()} == want
+
+
 def test_reply_threads(spark):
     """Made-up mail: a question, a reply to it, a reply to that with both quoted, and others."""
     first = "How do I  sort rows?\n\nThanks"
