@@ -25,7 +25,7 @@ SAMPLE_PAGES = 2_000
 
 #: Elements without text of the page; they go with all they hold.
 _UNSEEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|canvas|head|textarea|select|button)\b"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|canvas|title|textarea|select|button)\b"
     r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>",
     re.S | re.I,
 )
@@ -38,6 +38,8 @@ _INLINE = frozenset(
     "small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base col embed hr link meta param source track".split())
+#: Its end may be left out. All it can hold is unseen or void, so other content is the body's.
+_HEAD = "head"
 #: Elements that end when the next of their kind begins, up to the container that may hold both.
 _CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -102,7 +104,7 @@ def parse(html: str) -> Page:
                 line.append(" ")
             continue
         end_line()
-        if tag in _VOID:
+        if tag in _VOID or tag == _HEAD:
             continue
         if closing:
             for at in range(len(stack) - 1, 0, -1):

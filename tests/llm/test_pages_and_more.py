@@ -27,6 +27,12 @@ def test_main_text(spark):
     assert html_text.extract_text(table.limit(0)).count() == 0
 
 
+def test_head_without_end():
+    for start in ("<body>", ""):
+        page = f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style>{start}<article><p>Some words.</article>"
+        assert html_text.main_texts([page], []) == ["Some words."]
+
+
 def test_kept_nodes_have_kept_parents():
     parents = [-1, 0, 1, 1, 0]
     assert html_text.keep_nodes(parents, np.array([1.0, -1, 3, -2, -1])) == [True, True, True, False, False]
