@@ -8,7 +8,8 @@ decoder picks the best set of nodes in which none is kept without its parent.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from html import unescape
 from typing import NamedTuple
 
@@ -22,6 +23,8 @@ from shelfrank.session import ship_package
 
 #: Most pages that are learnt from, chosen by a hash of their id.
 SAMPLE_PAGES = 2_000
+#: Most class, id and role names that the trees see one by one.
+KNOWN_NAMES = 32
 
 #: Elements without text of the page; they go with all they hold.
 _UNSEEN = re.compile(
@@ -62,12 +65,17 @@ _OTHER_WORDS = frozenset(
 
 
 class Page(NamedTuple):
-    """Block elements in page order, and the blocks of text between them."""
+    """Block elements in page order, and the blocks of text between them.
+
+    ``main`` and ``other`` tell what an element is by its tag, or for main text
+    also by its attributes; ``names`` holds the names in those.
+    """
 
     parents: list[int]
     tags: list[str]
     main: list[bool]
     other: list[bool]
+    names: dict[int, set[str]]
     blocks: list[tuple[int, str, int]]
 
 
@@ -79,6 +87,7 @@ def parse(html: str) -> Page:
     """
     parents, tags, main, other = [-1], ["#page"], [False], [False]
     blocks: list[tuple[int, str, int]] = []
+    names: dict[int, set[str]] = {}
     stack, linked, line, links = [0], 0, [], 0
     parts = _TAG.split(_UNSEEN.sub(" ", html))
 
@@ -124,39 +133,62 @@ def parse(html: str) -> Page:
         words: set[str] = set()
         if "=" in attributes:
             for values in _MARKS.findall(attributes):
-                words.update(_MARK_WORDS.findall("".join(values).lower()))
+                value = "".join(values).lower()
+                names.setdefault(len(tags), set()).update(value.split())
+                words.update(_MARK_WORDS.findall(value))
         parent = stack[-1]
         is_other = tag in _OTHER_TAGS or (tag == "header" and "article" not in (tags[n] for n in stack))
         parents.append(parent)
         tags.append(tag)
-        other.append(is_other or not words.isdisjoint(_OTHER_WORDS))
+        other.append(is_other)
         main.append(tag in _MAIN_TAGS or not words.isdisjoint(_MAIN_WORDS))
         stack.append(len(tags) - 1)
     end_line()
-    return Page(parents, tags, main, other, blocks)
+    return Page(parents, tags, main, other, names, blocks)
 
 
 _KINDS = {t: i for i, ts in enumerate(("p blockquote pre", "h1 h2 h3 h4 h5 h6", "li dt dd td th", "div section"), 1) for t in ts.split()}
 
 
-def node_features(page: Page) -> np.ndarray:
+def _named_as_other(page: Page, chars: np.ndarray) -> list[int]:
+    """Nodes whose attributes name them as something else than main text.
+
+    A name on the whole page, or around the article with the most text, tells
+    about the page (``no-sidebar``, ``comments-open``) and counts nowhere on it.
+    So does one on the article itself, unless it is a single word such as ``ad``.
+    """
+    found = {
+        node: {name for name in names if not _OTHER_WORDS.isdisjoint(_MARK_WORDS.findall(name))}
+        for node, names in page.names.items()
+    }
+    if not any(found.values()):
+        return []
+    around = {name for node, names in found.items() if page.tags[node] in ("html", "body") for name in names}
+    node = max((i for i, tag in enumerate(page.tags) if tag in _MAIN_TAGS), key=lambda i: chars[i], default=0)
+    around |= found.get(node, set()) - _OTHER_WORDS
+    while node > 0:
+        node = page.parents[node]
+        around |= found.get(node, set())
+    return [node for node, names in found.items() if names - around]
+
+
+def node_features(page: Page, known: Sequence[str] = ()) -> np.ndarray:
     """One row for each node: what its subtree, its place and its attributes look like.
 
     The last column is 1 inside a part that is named as main text, -1 inside one
     that is named as something else (even within main text), and 0 elsewhere.
+    Before it, a column for each of the ``known`` names is 1 inside elements
+    that have it.
     """
     n = len(page.parents)
     parents = np.array(page.parents)
     depth, last, order = np.zeros(n), np.arange(n), np.zeros(n)
-    named = np.where(page.other, -1.0, np.array(page.main, float))
     children = np.zeros(n)
     for i in range(1, n):
         p = page.parents[i]
         depth[i] = depth[p] + 1
         order[i] = children[p]
         children[p] += 1
-        if named[p] < 0 or not named[i]:
-            named[i] = named[p]
     for i in range(n - 1, 0, -1):
         last[page.parents[i]] = max(last[page.parents[i]], last[i])
     own = np.zeros((n, 4))
@@ -164,6 +196,17 @@ def node_features(page: Page) -> np.ndarray:
         own[node] += (len(text), links, 1, text.count(".") + text.count(","))
     sums = np.concatenate([np.zeros((1, 4)), own.cumsum(axis=0)])
     chars, links, blocks, stops = (sums[last + 1] - sums[:-1]).T
+    named = np.where(page.other, -1.0, np.array(page.main, float))
+    named[_named_as_other(page, chars)] = -1
+    for i in range(1, n):
+        p = page.parents[i]
+        if named[p] < 0 or not named[i]:
+            named[i] = named[p]
+    inside = np.zeros((len(known), n))
+    for node, names in page.names.items() if known else ():
+        for at, name in enumerate(known):
+            if name in names:
+                inside[at, node : last[node] + 1] = 1
     size = last - np.arange(n) + 1
     siblings = np.where(parents >= 0, children[parents], 1)
     beside = np.where(parents >= 0, chars[parents], chars[0])
@@ -180,6 +223,7 @@ def node_features(page: Page) -> np.ndarray:
             siblings,
             order / siblings,
             np.array([_KINDS.get(t, 0) for t in page.tags], float),
+            *inside,
             named,
         ],
         axis=1,
@@ -195,7 +239,14 @@ def _known_nodes(page: Page) -> np.ndarray:
     return np.array(wanted, float)
 
 
-def learn(pages: list[str]) -> list[Tree]:
+class Model(NamedTuple):
+    """Trees, and the names in attributes that they see."""
+
+    trees: list[Tree]
+    known: list[str]
+
+
+def learn(pages: list[str]) -> Model:
     """Trees from the pages whose markup names their main text.
 
     Every page is shown again without what its attributes and elements say, so
@@ -204,17 +255,18 @@ def learn(pages: list[str]) -> list[Tree]:
     like main text. No such page: no trees.
     """
     rows, wanted = [], []
-    for html in pages:
-        page = parse(html)
-        if any(page.main):
-            features = node_features(page)
-            blind = features.copy()
-            blind[:, -1] = 0
-            renamed = features[features[:, -1] > 0]
-            renamed[:, -1] = -1
-            rows += [features, blind, renamed]
-            wanted += [_known_nodes(page)] * 2 + [np.zeros(len(renamed))]
-    return fit_trees(np.concatenate(rows), np.concatenate(wanted)) if rows else []
+    parsed = [page for page in map(parse, pages) if any(page.main)]
+    seen = Counter(name for page in parsed for name in set().union(*page.names.values()))
+    known = sorted(seen, key=lambda name: (-seen[name], name))[:KNOWN_NAMES]
+    for page in parsed:
+        features = node_features(page, known)
+        blind = features.copy()
+        blind[:, -1 - len(known) :] = 0
+        renamed = features[features[:, -1] > 0]
+        renamed[:, -1] = -1
+        rows += [features, blind, renamed]
+        wanted += [_known_nodes(page)] * 2 + [np.zeros(len(renamed))]
+    return Model(fit_trees(np.concatenate(rows), np.concatenate(wanted)) if rows else [], known)
 
 
 def keep_nodes(parents: list[int], odds: np.ndarray) -> list[bool]:
@@ -229,14 +281,14 @@ def keep_nodes(parents: list[int], odds: np.ndarray) -> list[bool]:
     return keep
 
 
-def main_texts(pages: list[str | None], trees: list[Tree]) -> list[str]:
+def main_texts(pages: list[str | None], model: Model) -> list[str]:
     """The main text of each page: kept blocks in page order, one a line."""
     parsed = [parse(html or "") for html in pages]
     if not parsed:
         return []
-    features = [node_features(page) for page in parsed]
+    features = [node_features(page, model.known) for page in parsed]
     table = np.concatenate(features)
-    odds = log_odds(trees, table) if trees else table[:, -1] + 0.5
+    odds = log_odds(model.trees, table) if model.trees else table[:, -1] + 0.5
     out, at = [], 0
     for page in parsed:
         keep = keep_nodes(page.parents, odds[at : at + len(page.parents)])
@@ -257,13 +309,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
     ship_package(pages.sparkSession)
     sample = pages.where("html != ''").select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES)
     chosen = pages.join(F.broadcast(sample), "page_id").select("html").where("html != ''")
-    trees = learn([r.html for r in chosen.limit(2 * SAMPLE_PAGES).collect()])
+    model = learn([r.html for r in chosen.limit(2 * SAMPLE_PAGES).collect()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), 500):
                 part = batch.slice(i, 500)
-                texts = main_texts(part["html"].to_pylist(), trees)
+                texts = main_texts(part["html"].to_pylist(), model)
                 yield pa.RecordBatch.from_arrays(
                     [part["page_id"], part["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                     names=["page_id", "url", "text", "n_chars"],

@@ -30,7 +30,23 @@ def test_main_text(spark):
 def test_head_without_end():
     for start in ("<body>", ""):
         page = f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style>{start}<article><p>Some words.</article>"
-        assert html_text.main_texts([page], []) == ["Some words."]
+        assert html_text.main_texts([page], html_text.Model([], [])) == ["Some words."]
+
+
+def test_names_around_the_article_say_nothing_about_it():
+    """Pages with one layout teach the trees; others name the page or a part around the article."""
+    model = html_text.learn([PAGE.format(i) for i in range(40)])
+    want = "Title 7 é\nSome plain words, in two lines.\nMore words & a mark."
+    plain = PAGE.format(7)
+    wrapped = plain.replace("<article>", '<div class="comments-open"><article>').replace("</article>", "</article></div>")
+    own = plain.replace("<article>", '<article class="post comments-open">')
+    for page in (plain, plain.replace("<body>", '<body class="no-sidebar">'), wrapped, own):
+        assert html_text.main_texts([page], model) == [want]
+
+
+def test_names_are_features_of_their_own():
+    page = html_text.parse('<div class="lead x"><p>One</p></div><p>Two</p>')
+    assert html_text.node_features(page, ["lead", "y"])[:, -3:-1].tolist() == [[0, 0], [1, 0], [1, 0], [0, 0]]
 
 
 def test_kept_nodes_have_kept_parents():
