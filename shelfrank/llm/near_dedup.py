@@ -22,8 +22,8 @@ from shelfrank.session import discard, materialize, ship_package
 BANDS, ROWS = 32, 4
 #: Minima kept for the estimate, one byte each. Its standard error at 0.8 is 0.018.
 MINIMA = 512
-#: Pairs are confirmed on full sets if their estimate is within this much of the threshold (four standard errors).
-MARGIN = 0.07
+#: Pairs are confirmed on full sets if their estimate is within this much of the threshold, which loses fewer than the bands do.
+MARGIN = 0.1
 #: Bytes of texts or signatures that a Python worker holds at once; a longer row makes a batch of its own.
 BATCH_BYTES = 8 << 20
 #: Members of one bucket that are compared at once.

@@ -79,6 +79,13 @@ def test_near_duplicates_match_all_pairs(docs):
     assert len(got) == len(sets)
 
 
+def test_estimate_loses_no_more_pairs_than_the_bands():
+    n, similarity = near_dedup.MINIMA, 0.8
+    wanted = round(n * (similarity - near_dedup.MARGIN))
+    lost = sum(math.comb(n, i) * similarity**i * (1 - similarity) ** (n - i) for i in range(wanted))
+    assert lost <= (1 - similarity**near_dedup.ROWS) ** near_dedup.BANDS
+
+
 def test_large_group_of_near_copies_is_one_component(spark):
     base = [f"w{i}" for i in range(60)]
     texts = [" ".join(base[:k] + [f"new{k}"] + base[k + 1 :]) for k in range(60)] * 3
