@@ -35,8 +35,8 @@ def _sortable(score: int) -> bytes:
     return key if score >= 0 else bytes(255 - b for b in key)
 
 
-def _nearest_double(score: int) -> float:
-    return float(score) if score.bit_length() < 1024 else float("inf") * (1 if score > 0 else -1)
+def _as_long(score: int) -> int | None:
+    return score if score.bit_length() < 64 else None
 
 
 def best_matches(
@@ -109,10 +109,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
     """The ``k`` rows with the largest inner product for each query row.
 
     Reads ``vec_id`` and ``embedding``; each component x counts as
-    ``floor(scale * x)``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
-    ``score``; equal scores go to the smaller ``vec_id``. Ranks follow the exact
-    scores, and ``score`` is the double nearest to each. A query isn't its own
-    match. Rows take no part if the id or vector is null or empty, or if a
+    ``floor(scale * x)``. Returns ``query_id``, ``rank`` from 1, ``vec_id``,
+    ``score`` and its decimal digits ``exact_score``; equal scores go to the
+    smaller ``vec_id``. A score beyond 64 bits leaves ``score`` null; ranks
+    follow the exact scores. A query isn't its own match. Rows take no part if the id or vector is null or empty, or if a
     scaled component is null or not finite. Of rows that repeat a ``vec_id`` the
     least vector counts. Vectors are compared with those of their own length.
 
@@ -134,6 +134,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
         .withColumn("dim", F.size("v"))
     )
     queries = usable.where(is_query)
+    # Columns of its own keep a caller's column selection from pruning the candidates by the queries' needs.
+    others = usable.toDF(*usable.columns)
     n_candidates = usable.count() // CANDIDATE_BLOCK + 1
     n_queries = queries.count() // QUERY_BLOCK + 1
 
@@ -153,7 +155,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
             {
                 "query_id": pa.array(query_ids, pa.int64()),
                 "vec_id": pa.array(ids, pa.int64()),
-                "score": pa.array([_nearest_double(x) for x in scores], pa.float64()),
+                "score": pa.array([_as_long(x) for x in scores], pa.int64()),
+                "exact_score": pa.array([str(x) for x in scores], pa.string()),
                 "exact": pa.array([_sortable(x) for x in scores], pa.binary()),
             }
         )
@@ -162,12 +165,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
     best = (
         dealt(queries, "q", n_queries, "c", n_candidates)
         .groupBy(*keys)
-        .cogroup(dealt(usable, "c", n_candidates, "q", n_queries).groupBy(*keys))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score double, exact binary")
+        .cogroup(dealt(others, "c", n_candidates, "q", n_queries).groupBy(*keys))
+        .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint, exact_score string, exact binary")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("exact"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score"
+        "query_id", "rank", "vec_id", "score", "exact_score"
     )
 
 

@@ -66,9 +66,11 @@ def test_nearest_vectors_match_brute_force(spark):
     for q in range(0, 450, 50):
         scores = whole @ whole[q]
         best = sorted((i for i in range(450) if i != q), key=lambda i: (-scores[i], i))[:5]
-        want |= {(q, n, i, int(scores[i])) for n, i in enumerate(best, 1)}
-    got = vector_search.nearest_vectors(table, F.col("vec_id") % 50 == 0).collect()
+        want |= {(q, n, i, int(scores[i]), str(scores[i])) for n, i in enumerate(best, 1)}
+    found = vector_search.nearest_vectors(table, F.col("vec_id") % 50 == 0)
+    got = found.collect()
     assert {tuple(r) for r in got} == want and len(got) == len(want)
+    assert found.count() == len(want) and {r.vec_id for r in found.select("vec_id").collect()} == {i for _, _, i, *_ in want}
     assert vector_search.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
@@ -86,7 +88,7 @@ def test_long_vectors_are_ranked_exactly(spark, monkeypatch):
     for q in range(0, 300, 10):
         scores = [sum(a * b for a, b in zip(v, whole[q])) for v in whole]
         best = sorted((i for i in range(300) if i != q), key=lambda i: (-scores[i], i))[:5]
-        want |= {(q, n, i, float(scores[i])) for n, i in enumerate(best, 1)}
+        want |= {(q, n, i, scores[i] if abs(scores[i]) < 2**63 else None, str(scores[i])) for n, i in enumerate(best, 1)}
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
     assert {tuple(r) for r in vector_search.nearest_vectors(table, F.col("vec_id") % 10 == 0).collect()} == want
 
