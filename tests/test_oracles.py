@@ -21,7 +21,7 @@ def _jobs():
     for path in sorted(SQL_DIR.glob("*.sql")):
         for mod in MODULES:
             fn = getattr(mod, path.stem, None)
-            if callable(fn):
+            if callable(fn) and fn.__module__ == mod.__name__:
                 jobs[path.stem] = fn
                 break
     return jobs
