@@ -67,28 +67,41 @@ def _bytes_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         first = last
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in one run of rows, and each row's boundaries in them.
+def word_bounds(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends in one run of rows.
 
-    A word's bytes are the coefficients of a polynomial modulo 2**64; prefix
-    sums give all of them without a loop over words.
+    ``between`` tells for each byte value whether it separates words.
     """
     n = len(data)
     solid = np.empty(n + 2, bool)
     solid[0] = solid[-1] = False
-    np.logical_not(_IS_SPACE[data], out=solid[1:-1])
+    np.logical_not(between[data], out=solid[1:-1])
     begins = solid[1:-1] & ~solid[:-2]
     inner = bounds[(bounds > 0) & (bounds < n)]
     begins[inner] = solid[1:-1][inner]
     starts = np.flatnonzero(begins)
     ends_mask = solid[1:-1] & ~solid[2:]
     ends_mask[inner - 1] = solid[1:-1][inner - 1]
-    ends = np.flatnonzero(ends_mask) + 1
+    return starts, np.flatnonzero(ends_mask) + 1
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words between the given places.
+
+    A word's bytes are the coefficients of a polynomial modulo 2**64; prefix
+    sums give all of them without a loop over words.
+    """
+    n = len(data)
     terms = (data.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, n + 1)[:n]
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(terms, out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, n + 1)[starts]
-    return mix(hashes), np.searchsorted(starts, bounds)
+    return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, n + 1)[starts])
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in one run of rows, and each row's boundaries in them."""
+    starts, ends = word_bounds(data, bounds)
+    return hash_words(data, starts, ends), np.searchsorted(starts, bounds)
 
 
 def row_word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
