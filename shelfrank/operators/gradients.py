@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shelfrank.operators.metrics import gain_between
 from shelfrank.sources.schemas import CONTENT, SESSION
 
 
@@ -36,12 +37,15 @@ def lambdarank_gradients(
     base = candidates.select(SESSION, CONTENT, F.col(label).cast("double").alias("y"), s.alias("s"))
     order = Window.partitionBy(SESSION).orderBy(F.desc("s"), F.asc(CONTENT))
     ranked = base.withColumn("r", F.row_number().over(order))
-    by_label = Window.partitionBy(SESSION).orderBy(F.desc("y"))
+    by_label = Window.partitionBy(SESSION).orderBy(F.desc("y")).rowsBetween(Window.unboundedPreceding, 0)
+    upto = F.sum("c").over(by_label)
+    gain = (F.pow(F.lit(2.0), "y") - 1) * gain_between(F.col("upto") - F.col("c"), F.col("upto"), truncation)
     ideal = (
-        base.withColumn("ir", F.row_number().over(by_label))
-        .where(F.col("ir") <= truncation)
+        base.groupBy(SESSION, "y")
+        .agg(F.count("*").alias("c"))
+        .withColumn("upto", upto)
         .groupBy(SESSION)
-        .agg(F.sum((F.pow(F.lit(2.0), "y") - 1) / F.log2(F.col("ir") + 1)).alias("idcg"))
+        .agg(F.sum(gain).alias("idcg"))
     )
     top = ranked.where(F.col("r") <= truncation).select(
         SESSION, F.col(CONTENT).alias("a_id"), F.col("y").alias("a_y"), F.col("s").alias("a_s"), F.col("r").alias("a_r")

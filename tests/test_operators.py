@@ -17,7 +17,7 @@ from shelfrank.operators.features import session_zscores
 from shelfrank.operators.impute import approx_medians, exact_medians, fill_with, zero_fill
 from shelfrank.operators.pairs import priority_sample, session_pair_filter
 from shelfrank.operators.rollups import CONTENT_CTR, build_signal, log_rollup
-from shelfrank.operators.selection import flag_extremes, kth_smallest
+from shelfrank.operators.selection import flag_extremes, values_at_ranks
 from shelfrank.operators.split import random_split, time_split
 
 
@@ -146,21 +146,38 @@ def test_medians_fill_and_zero_fill(spark):
     assert [tuple(r) for r in filled] == [(100.0, 0.0), (2.5, 0.0)]
 
 
-def test_kth_smallest_matches_sort(spark):
+@pytest.fixture(params=["true", "false"])
+def joined_ranges(spark, request):
+    """Small ranges are joined into one, or stay apart."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, request.param)
+    yield
+    spark.conf.set(setting, "true")
+
+
+def test_values_at_ranks_match_sort(spark, joined_ranges):
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.integers(0, 50, 400), rng.normal(size=300), [3.0] * 200])
-    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "v double")
+    rows = [(float(v), int(v), None) for v in values] + [(None, 7, None)]
+    df = spark.createDataFrame(rows, "v double, w long, empty long")
     ranks = [0, 1, 449, 450, 899]
-    got = kth_smallest(df, "v", ranks, buckets=8)
-    expect = np.sort(values)
-    assert got == {k: float(expect[k]) for k in ranks}
+    got = values_at_ranks(df, ["v", "w", "empty"], lambda n: ranks)
+    assert got["v"] == [float(np.sort(values)[k]) for k in ranks]
+    assert got["w"] == [float(sorted([*values.astype(int), 7])[k]) for k in ranks]
+    assert got["empty"] == []
+    with pytest.raises(ValueError):
+        values_at_ranks(df, ["v"], lambda n: [n])
 
 
-def test_flag_extremes_with_ties(spark):
-    df = spark.createDataFrame([(f"s{i:02d}", i // 3) for i in range(12)], "id string, k long")
-    out = flag_extremes(df, "k", "id", 4, largest=True, out="sel")
-    chosen = sorted(r["id"] for r in out.where("sel").collect())
-    assert chosen == ["s08", "s09", "s10", "s11"]
+@pytest.mark.parametrize("count", [0, 4, 7, 12, 99])
+def test_flag_extremes_with_ties(spark, joined_ranges, count):
+    ids = [f"s{i:02d}" for i in range(12)]
+    df = spark.createDataFrame([(s, i // 3) for i, s in enumerate(ids)], "id string, k long")
+    for largest, want in ((True, ids[::-1][:count]), (False, ids[:count])):
+        out = flag_extremes(df, "k", "id", lambda n: count, largest=largest, out="sel")
+        assert out.count() == 12
+        assert sorted(r["id"] for r in out.where("sel").collect()) == sorted(want)
+    assert flag_extremes(df.limit(0), "k", "id", lambda n: count, largest=True, out="sel").count() == 0
 
 
 @pytest.mark.parametrize("n,held", [(9, 0), (10, 1), (39, 1), (40, 2), (100, 5)])
@@ -232,17 +249,6 @@ def test_priority_sample_extreme_rates(spark):
     assert math.isclose(all_kept.agg(F.sum("user_content_impr")).first()[0], 15)
 
 
-def test_first_by_tie_large_group(spark, monkeypatch):
-    from shelfrank.operators import selection
-
-    monkeypatch.setattr(selection, "ORDERED_ROWS", 50)
-    rows = spark.createDataFrame([(f"id{i:04d}",) for i in range(400)], "id string")
-    got = sorted(r[0] for r in selection._first_by_tie(rows, "id", 123, largest=True).collect())
-    assert got == sorted(f"id{i:04d}" for i in range(400))[-123:]
-    got = sorted(r[0] for r in selection._first_by_tie(rows, "id", 7, largest=False).collect())
-    assert got == [f"id{i:04d}" for i in range(7)]
-
-
 @pytest.mark.parametrize(
     "term,anywhere,words",
     [
