@@ -67,13 +67,13 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     Null and empty texts are equal. Among rows that repeat the ``doc_id`` too,
     any one stays.
     """
-    rest = F.struct(*(c for c in docs.columns if c != "text"), F.col("text").isNull().alias("no text"))
+    rest = F.struct(F.struct(*(c for c in docs.columns if c != "text")).alias("columns"), F.col("text").isNull().alias("no_text"))
     rows = docs.select(_text(docs).alias("body"), F.struct("doc_id").alias("rank"), rest.alias("rest"))
     rows = rows.withColumn("digest", F.sha2("body", 256))
     best = [F.max_by("rest", "rank").alias("rest"), F.max("rank").alias("rank")]
     kept = _combine(rows, best, best)
-    text = F.when(~F.col("rest.`no text`"), F.col("body")).alias("text")
-    return kept.select(*(text if c == "text" else F.col(f"rest.`{c}`") for c in docs.columns))
+    text = F.when(~F.col("rest.no_text"), F.col("body")).alias("text")
+    return kept.select(*(text if c == "text" else F.col(f"rest.columns.`{c}`") for c in docs.columns))
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,8 @@ SHARE, MOST = Fraction(3, 2), 2
 BLOCK_WORDS = 128
 #: Blocks of an output shard.
 SHARD_BLOCKS = 65_536
+#: Documents that are cut at a time.
+CUT_ROWS = 200
 #: Rows whose offsets are summed in one task.
 RUN_ROWS = 20_000
 
@@ -193,10 +195,12 @@ def _cut(columns: list[str]):
     words = re.compile(WORD)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, CUT_ROWS) for b in batches for i in range(0, len(b), CUT_ROWS)):
             rows, texts = [], []
+            # The document's own columns stay in a struct, so that none can have the name of the others.
+            docs = pa.RecordBatch.from_struct_array(batch["row"])
             for i, (text, size, pieces) in enumerate(
-                zip(batch["text"].to_pylist(), batch["words"].to_pylist(), batch["pieces"].to_pylist())
+                zip(docs["text"].to_pylist(), batch["words"].to_pylist(), batch["pieces"].to_pylist())
             ):
                 pieces.sort(key=lambda p: p["begin"])
                 spans: list[tuple[int, int]] = []
@@ -214,7 +218,7 @@ def _cut(columns: list[str]):
                     else:
                         texts.append(text)
                     rows.append(i)
-            out = batch.select(columns).take(pa.array(rows, pa.int64()))
+            out = docs.take(pa.array(rows, pa.int64()))
             for name, values in (("text", texts), ("n_chars", [len(t) for t in texts])):
                 if name in columns:
                     at = columns.index(name)
@@ -248,7 +252,7 @@ def mix_texts(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 17) -
     count = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     whole = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("id"), count.alias("n"))
     joined = whole.join(cuts.hint("merge"), F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("n") == F.col("words")))
-    return joined.select("row.*", "words", "pieces").mapInArrow(_cut(docs.columns), docs.schema)
+    return joined.select("row", "words", "pieces").mapInArrow(_cut(docs.columns), docs.schema)
 
 
 def mixed_sizes(spark: SparkSession, root: str) -> DataFrame:

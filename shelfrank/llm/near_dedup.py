@@ -26,8 +26,8 @@ MINIMA = 512
 MARGIN = 0.1
 #: Bytes of texts or signatures that a Python worker holds at once; a longer row makes a batch of its own.
 BATCH_BYTES = 8 << 20
-#: Members of one bucket that are compared at once.
-BLOCK = 1000
+#: Members of one bucket that are compared at once, and the runs of words they hold at most if there are several.
+BLOCK, BLOCK_SHINGLES = 1_000, 500_000
 
 _draw = np.random.Generator(np.random.PCG64(20240229))
 _A = _draw.integers(0, 1 << 63, MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -88,31 +88,51 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_sketch(width), schema)
 
 
-def _similar(similarity: float):
-    wanted = round(MINIMA * (similarity - MARGIN))
+def _joining_links(width: int, similarity: float):
+    """For each block of a bucket, links that join its groups: one less than the groups that they join."""
+    wanted, least = round(MINIMA * (similarity - MARGIN)), Fraction(str(similarity))
+
+    def join_groups(band: int, members: dict[str, list]) -> list[tuple[int, int]]:
+        groups, sizes, left, right = (np.array(members[c]) for c in ("component", "n", "left", "right"))
+        rows = np.frombuffer(b"".join(members["signature"]), np.uint8).reshape(len(groups), MINIMA)
+        bands = np.array(members["bands"])
+        here = np.flatnonzero(bands[0] == band)[0]
+        shingles: dict[int, np.ndarray] = {}
+
+        def full_set(i: int) -> np.ndarray:
+            if i not in shingles:
+                shingles[i] = shingle_set(next(row_word_hashes(pa.array([members["text"][i]], pa.string()))), width)
+            return shingles[i]
+
+        links = []
+        for i in np.flatnonzero(left):
+            near = np.flatnonzero(
+                right
+                & (groups != groups[i])
+                & (np.minimum(sizes, sizes[i]) >= similarity * np.maximum(sizes, sizes[i]) - 1e-9)
+            )
+            # A pair that shares an earlier band is compared there.
+            near = near[~(bands[near, :here] == bands[i, :here]).any(axis=1)]
+            alike = (rows[near] == rows[i]).sum(axis=1)
+            for j in near[np.argsort(-alike, kind="stable")][: (alike >= wanted).sum()]:
+                if groups[i] == groups[j]:
+                    continue
+                a, b = full_set(i), full_set(j)
+                shared = len(np.intersect1d(a, b, assume_unique=True))
+                if shared * least.denominator >= (len(a) + len(b) - shared) * least.numerator:
+                    links.append((members["id"][i], members["id"][j]))
+                    groups[groups == groups[j]] = groups[i]
+        return links
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs of one block that may be similar, are still apart and share no earlier band."""
-        for batch in (b.slice(i, 100) for b in batches for i in range(0, len(b), 100)):
-            for band, members in zip(batch["band"].to_pylist(), batch["members"].to_pylist()):
-                ids, groups, sizes = (np.array([m[c] for m in members]) for c in ("id", "component", "n"))
-                rows = np.frombuffer(b"".join(m["signature"] for m in members), np.uint8).reshape(len(ids), MINIMA)
-                bands = np.array([m["bands"] for m in members])
-                here = np.flatnonzero(bands[0] == band)[0]
-                left = np.array([m["left"] for m in members])
-                right = np.array([m["right"] for m in members])
-                found = []
-                for i in np.flatnonzero(left):
-                    near = np.flatnonzero(
-                        right
-                        & (groups != groups[i])
-                        & (np.minimum(sizes, sizes[i]) >= similarity * np.maximum(sizes, sizes[i]) - 1e-9)
-                    )
-                    near = near[~(bands[near, :here] == bands[i, :here]).any(axis=1)]
-                    near = near[(rows[near] == rows[i]).sum(axis=1) >= wanted]
-                    found.append(np.stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])]))
-                a, b = np.unique(np.concatenate(found, axis=1), axis=1) if found else ([], [])
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+        for batch in batches:
+            for i in range(len(batch)):
+                members = batch["members"][i].values
+                columns = {f.name: members.field(f.name).to_pylist() for f in members.type}
+                links = join_groups(batch["band"][i].as_py(), columns)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())], ["a", "b"]
+                )
 
     return run
 
@@ -164,9 +184,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
     Equal sets are joined by a digest of the set, so a group of copies counts
     as one document from then on. Documents sharing a band are first compared
     with the least and the greatest of the bucket, which joins most of a group
-    through two stars.
-    What is still apart within a bucket is compared block by block on the
-    signatures, and both kinds of candidates are confirmed on full sets.
+    through two stars. Buckets that still hold several groups are cut into
+    blocks. Each block is compared with itself; what is apart after that, with the
+    bucket's other blocks. Signatures select the pairs whose full sets are
+    compared, and only links that join two groups leave a block.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -178,13 +199,17 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
     members = materialize(
         originals.select(F.explode("bands").alias("band"), "doc_id")
         .join(
-            originals.select(F.explode("bands").alias("band"), "doc_id")
+            originals.select(F.explode("bands").alias("band"), "doc_id", "n_shingles")
             .groupBy("band")
-            .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("size"))
-            .where("size > 1"),
+            .agg(
+                F.min("doc_id").alias("low"),
+                F.max("doc_id").alias("high"),
+                F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"),
+            )
+            .where("low != high"),
             "band",
         )
-        .select("band", "doc_id", "low", "high", "size")
+        .select("band", "doc_id", "low", "high", "blocks")
     )
     texts = materialize(
         docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -196,24 +221,49 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
     ends = members.select("doc_id", F.explode(F.array("low", "high")).alias("hub")).where("doc_id != hub")
     stars = ends.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
     links = _in_small_batches(_linked(stars, texts, width, similarity))
-    joined = connected_components(links)
+    components = connected_components(links)
+    for across in (False, True):
+        found = _links_in_blocks(members, components, signatures, texts, across)
+        more = _in_small_batches(found.mapInArrow(_joining_links(width, similarity), "a bigint, b bigint"))
+        if not more.isEmpty():
+            components = connected_components(components.union(more))
+        discard(more)
+    discard(members, texts, links)
+
+    component = F.coalesce("component", "first_id", "doc_id")
+    return (
+        sketches.select("doc_id", "n_shingles", "digest")
+        .join(copies, "digest", "left")
+        .join(components.withColumnRenamed("node", "first_id"), "first_id", "left")
+        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
+        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    )
+
 
-    placed = members.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+def _links_in_blocks(
+    members: DataFrame, components: DataFrame, signatures: DataFrame, texts: DataFrame, across: bool
+) -> DataFrame:
+    """The blocks of all buckets that hold several groups, each with itself or, if ``across``, with the others."""
+    placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
+    if across:
+        placed = placed.where("blocks > 1")
     apart = (
         placed.groupBy("band")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low != high")
         .select("band")
     )
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    compared = (
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("own")
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)) if across else F.col("own")
+    return (
         placed.join(apart, "band", "left_semi")
+        .select("band", "doc_id", "component", "blocks", own)
+        .withColumn("other", others)
+        .where("own != other" if across else "own = other")
         .join(signatures, "doc_id")
-        .select("*", own.alias("own"), other.alias("other"))
+        .join(texts, "doc_id")
         .groupBy("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
         .agg(
             F.collect_list(
@@ -223,25 +273,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
                     F.col("n_shingles").alias("n"),
                     "signature",
                     "bands",
+                    "text",
                     (F.col("own") <= F.col("other")).alias("left"),
                     (F.col("own") >= F.col("other")).alias("right"),
                 )
             ).alias("members")
         )
         .select("band", "members")
-        .mapInArrow(_similar(similarity), "a bigint, b bigint")
-        .distinct()
-    )
-    more = _in_small_batches(_linked(compared, texts, width, similarity))
-    components = connected_components(joined.union(more))
-    discard(members, texts, links, more)
-
-    return (
-        sketches.select("doc_id", "n_shingles", "digest")
-        .join(copies, "digest", "left")
-        .join(components.withColumnRenamed("node", "first_id"), "first_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
-        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
 
 
@@ -251,9 +289,11 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the members of a near-duplicate group other than its least ``doc_id``.
+    """``docs`` with one row of each near-duplicate group.
 
-    Runs of five words at similarity 0.8.
+    Runs of five words at similarity 0.8. Rows are told apart by their place, so
+    a null or repeated ``doc_id`` doesn't matter. Rows without words are all kept.
     """
-    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row")))
+    groups = near_duplicate_groups(rows.select("doc_id", "row.text"))
+    return rows.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select("row.*")

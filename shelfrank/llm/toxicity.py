@@ -155,6 +155,13 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column) -> Model | None:
     return Model(grams, np.stack([w for w, _ in fits]), np.array([b for _, b in fits]))
 
 
+def _scores(texts: pa.Array, model: Model) -> list[float]:
+    return [
+        float(np.mean(1 / (1 + np.exp(-np.clip(model.weights[:, at].sum(axis=1) + model.biases, -30, 30)))))
+        for at in _row_grams(texts, model.grams)
+    ]
+
+
 def score(docs: DataFrame, model: Model | None) -> DataFrame:
     """``doc_id``, ``text``-based ``score`` from 0 to 1 and ``predicted`` (1 from 0.5) for each row of ``docs``.
 
@@ -167,11 +174,8 @@ def score(docs: DataFrame, model: Model | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [
-                float(np.mean(1 / (1 + np.exp(-np.clip(model.weights[:, at].sum(axis=1) + model.biases, -30, 30)))))
-                for at in _row_grams(batch["text"], model.grams)
-            ]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores, pa.float64())], names=["doc_id", "score"])
+            scores = pa.array(_scores(batch["text"], model), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], scores], names=["doc_id", "score"])
 
     scored = ids.mapInArrow(run, "doc_id bigint, score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -192,6 +196,16 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that score 0.5 or more; learns from four fifths of ``docs`` and ``labels``."""
-    toxic = score(docs, fit(docs, labels, ~in_fold("doc_id", 5, 0))).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose text scores 0.5 or more; learns from four fifths of ``docs`` and ``labels``.
+
+    Each row is judged by its own text, whatever its ``doc_id``. Null and empty texts stay.
+    """
+    model = fit(docs, labels, ~in_fold("doc_id", 5, 0))
+    if model is None:
+        return docs
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([score < 0.5 for score in _scores(batch["text"], model)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -57,7 +57,9 @@ def test_word_hashes_follow_the_words():
     assert len(set(hash_of.values())) == len(hash_of)
 
 
-def test_near_duplicates_match_all_pairs(docs):
+@pytest.mark.parametrize("block", [1_000, 3])
+def test_near_duplicates_match_all_pairs(docs, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     sets = {}
     for i, text, *_ in rows():
         w = split(text)
@@ -86,6 +88,24 @@ def test_estimate_loses_no_more_pairs_than_the_bands():
     assert lost <= (1 - similarity**near_dedup.ROWS) ** near_dedup.BANDS
 
 
+def test_links_grow_with_the_group(spark, monkeypatch):
+    """Copies that drift apart, so that the first and the last of a bucket join only some of them."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 50)
+    found, old = [], near_dedup.connected_components
+    monkeypatch.setattr(near_dedup, "connected_components", lambda edges: found.append(edges.count()) or old(edges))
+    for n in (100, 300):
+        draw = random.Random(n)
+        words_ = [f"w{i}" for i in range(100)]
+        texts = []
+        for _ in range(n):
+            words_[draw.randrange(100)] = f"new{draw.random()}"
+            texts.append(" ".join(words_))
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+        found.clear()
+        assert {r.component_id for r in near_dedup.near_duplicate_groups(docs).collect()} == {0}
+        assert max(found) < 3 * near_dedup.BANDS * n
+
+
 def test_large_group_of_near_copies_is_one_component(spark):
     base = [f"w{i}" for i in range(60)]
     texts = [" ".join(base[:k] + [f"new{k}"] + base[k + 1 :]) for k in range(60)] * 3
@@ -244,6 +264,31 @@ def test_empty_table(empty):
         assert result.count() == 0
 
 
+def test_pipeline_judges_rows_not_ids(spark, tmp_path):
+    """Made-up documents whose ids are null or shared, with columns named like those that the stages use."""
+    draw = random.Random(2)
+    plain = [" ".join(f"{draw.choice('bcdfg')}{draw.randrange(60)}" for _ in range(40)) for _ in range(300)]
+    toxic = [f"{t} you vile stupid fool {i}" for i, t in enumerate(plain[:100])]
+    rows = [(i, t) for i, t in enumerate(plain)] + [(1_000 + i, t) for i, t in enumerate(toxic)]
+    odd = [(None, toxic[0] + " x"), (5, toxic[1] + " y"), (None, "a clean text of its own"), (1_003, "this one is clean too"), (7, None), (8, "")]
+    names = "doc_id bigint, text string, lang string, source string, n_chars bigint, words int, pieces int, `no text` int"
+    table = spark.createDataFrame([(*r, "en", "s", 1, 1, 1, 1) for r in rows + odd], names)
+    labels = spark.createDataFrame([(r[0], int(r[0] >= 1_000)) for r in rows], "doc_id bigint, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    import corpus_pipeline
+
+    docs = table
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == table.columns
+        texts = {r.text for r in docs.collect()}
+        assert "a clean text of its own" in texts and "this one is clean too" in texts, name
+        assert not any("vile" in (t or "") for t in texts)
+        if name != "source mix":
+            assert texts >= set(plain)
+        assert stage(spark, table.limit(0), str(tmp_path)).count() == 0
+
+
 def test_pipeline_runs_on_the_smallest_tables(spark):
     import corpus_pipeline
 
