@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.llm.words import tidy
 from shelfrank.session import ship_package
 
 #: The split pattern that belongs to the rank files.
@@ -226,7 +227,7 @@ def encode_documents(docs: DataFrame, rank_file: str, text: str = "text", decode
 
     narrow = docs.select(*rest, text)
     new = [F.lit(b"").alias("token_ids"), F.lit(0).cast("bigint").alias("n_tokens"), F.lit(b"").alias("decoded")]
-    return narrow.mapInArrow(run, narrow.select(*rest, *new[: 3 if decoded else 2]).schema)
+    return narrow.mapInArrow(tidy(run), narrow.select(*rest, *new[: 3 if decoded else 2]).schema)
 
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:

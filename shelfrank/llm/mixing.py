@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfrank.llm.words import tidy
 from shelfrank.session import materialize, ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -252,7 +253,7 @@ def mix_texts(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 17) -
     count = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     whole = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("id"), count.alias("n"))
     joined = whole.join(cuts.hint("merge"), F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("n") == F.col("words")))
-    return joined.select("row", "words", "pieces").mapInArrow(_cut(docs.columns), docs.schema)
+    return joined.select("row", "words", "pieces").mapInArrow(tidy(_cut(docs.columns)), docs.schema)
 
 
 def mixed_sizes(spark: SparkSession, root: str) -> DataFrame:

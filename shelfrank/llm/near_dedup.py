@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.components import connected_components
-from shelfrank.llm.words import mix, row_word_hashes, shingle_set
+from shelfrank.llm.words import mix, row_word_hashes, shingle_set, tidy
 from shelfrank.session import discard, materialize, ship_package
 
 #: Two sets of similarity s share a band with probability 1 - (1 - s**4)**32: all but 5 in 100 million pairs at 0.8.
@@ -30,18 +30,21 @@ BATCH_BYTES = 8 << 20
 BLOCK, BLOCK_SHINGLES = 1_000, 500_000
 
 _draw = np.random.Generator(np.random.PCG64(20240229))
-_A = _draw.integers(0, 1 << 63, MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
-_B = _draw.integers(0, 1 << 63, MINIMA, np.uint64)
+_A = _draw.integers(0, 1 << 31, MINIMA, np.uint32) * np.uint32(2) + np.uint32(1)
+_B = _draw.integers(0, 1 << 32, MINIMA, np.uint32)
+#: Runs of words that are hashed at a time, so that the numbers fit in the processor's cache.
+HASHED = 128
 
 
 def minhash(shingles: np.ndarray) -> np.ndarray:
-    """Minima of a non-empty set under ``MINIMA`` universal hash functions."""
-    lowest = np.full(MINIMA, np.iinfo(np.uint64).max)
-    for i in range(0, len(shingles), 1024):
-        hashed = shingles[None, i : i + 1024] * _A[:, None]
-        hashed += _B[:, None]
-        np.minimum(lowest, hashed.min(axis=1), out=lowest)
-    return lowest >> np.uint64(32)
+    """Minima of a non-empty set under ``MINIMA`` universal hash functions, a * x + b modulo 2**32."""
+    x = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
+    lowest = np.full(MINIMA, np.iinfo(np.uint32).max)
+    for i in range(0, len(x), HASHED):
+        hashed = x[i : i + HASHED] * _A
+        hashed += _B
+        np.minimum(lowest, hashed.min(axis=0), out=lowest)
+    return lowest.astype(np.uint64)
 
 
 def _band_keys(minima: np.ndarray) -> np.ndarray:
@@ -85,7 +88,7 @@ def _sketch(width: int):
 def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
     """Per document: set size, a digest of the full set, the estimate's minima and band keys."""
     schema = "doc_id bigint, n_shingles bigint, digest binary, signature binary, bands array<bigint>"
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_sketch(width), schema)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(tidy(_sketch(width)), schema)
 
 
 def _joining_links(width: int, similarity: float):
@@ -156,7 +159,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, width: int, similarity: float) -
     """The pairs whose full sets are similar."""
     with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     both = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(width, similarity), "a bigint, b bigint")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(tidy(_confirm(width, similarity)), "a bigint, b bigint")
 
 
 def _in_small_batches(df: DataFrame) -> DataFrame:
@@ -224,7 +227,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
     components = connected_components(links)
     for across in (False, True):
         found = _links_in_blocks(members, components, signatures, texts, across)
-        more = _in_small_batches(found.mapInArrow(_joining_links(width, similarity), "a bigint, b bigint"))
+        more = _in_small_batches(found.mapInArrow(tidy(_joining_links(width, similarity)), "a bigint, b bigint"))
         if not more.isEmpty():
             components = connected_components(components.union(more))
         discard(more)

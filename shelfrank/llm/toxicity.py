@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.words import text_chunks
+from shelfrank.llm.words import text_chunks, tidy
 from shelfrank.session import ship_package
 
 #: Bytes of a feature. Words are matched by their parts, since languages bend and join them.
@@ -127,7 +127,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column) -> Model | None:
     pooled = (F.col("p") + F.col("u") + 1) / (n_toxic + n_other + 1)
     error = F.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_other))
     best = (
-        rows.mapInArrow(_gram_counts, "gram bigint, in_toxic bigint, in_other bigint")
+        rows.mapInArrow(tidy(_gram_counts), "gram bigint, in_toxic bigint, in_other bigint")
         .groupBy("gram")
         .agg(F.sum("in_toxic").alias("p"), F.sum("in_other").alias("u"))
         .select("gram", (apart / error).alias("z"))
@@ -208,4 +208,4 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array([score < 0.5 for score in _scores(batch["text"], model)], pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(tidy(run), docs.schema)

@@ -8,13 +8,14 @@ hashes alike in every process.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CHUNK_BYTES, _CHUNK_ROWS = 1 << 20, 1_000
+_CHUNK_BYTES, _CHUNK_ROWS = 1 << 19, 1_000
 _BASE = 0x9E3779B97F4A7C55
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -24,6 +25,25 @@ _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _powers: dict[int, np.ndarray] = {}
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def tidy(run: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """``run``, after which a task's free memory goes back to the system.
+
+    Spark keeps idle Python workers, and what they hold on to is missing elsewhere on the machine.
+    """
+
+    def tidied(batches: Batches) -> Batches:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return tidied
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values so that every output bit depends on every input bit."""
     x = x ^ (x >> np.uint64(33))
@@ -45,7 +65,7 @@ def _power_table(base: int, n: int) -> np.ndarray:
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Cut a text column into runs of rows of about a megabyte.
+    """Cut a text column into runs of rows of about half a megabyte.
 
     Yields the lower-cased bytes of the run and the row boundaries in them.
     Null counts as empty. A longer single text makes a run of its own.
