@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.operators import joins as jn
 from shelfrank.plans.feature_tables import FIXED_FEATURES, OPTIONAL_FEATURES, build_feature_tables
-from shelfrank.sources import Sources
+from shelfrank.sources import SOURCES, Sources
 from tests.conftest import data_root
 
 
@@ -40,3 +43,61 @@ def test_combined_dimensions_equal_separate_joins(spark):
     separate = jn.guarded_join(jn.guarded_join(left, one, "content_id_hashed"), two, "content_id_hashed")
     assert sorted(map(tuple, combined.collect())) == sorted(map(tuple, separate.collect()))
     assert combined.columns == separate.columns
+
+
+def test_feature_values_worked_by_hand(spark, tmp_path):
+    """Two sessions of a young woman, who is new to the shop, and a test session of someone unknown."""
+    day, noon = dt.datetime(2025, 6, 2), dt.datetime(2025, 6, 2, 13)
+
+    def write(name, *rows):
+        schema = SOURCES[name].schema
+        spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def candidate(session, product, **more):
+        return {"session_id": session, "content_id_hashed": product, "ts_hour": noon, "search_term_normalized": "red", **more}
+
+    none = {"clicked": 0, "ordered": 0, "added_to_cart": 0, "added_to_fav": 0, "user_id_hashed": "ann"}
+    write("train_sessions", candidate("s1", "dress", **none), candidate("s1", "shoe", **none), candidate("s2", "dress", **none))
+    write("test_sessions", candidate("t1", "dress"), candidate("t1", "hat"))
+    write(
+        "content_prices",
+        {"content_id_hashed": "dress", "update_date": day, "original_price": 200.0, "selling_price": 100.0, "content_review_count": 10,
+         "content_review_wth_media_count": 5, "content_rate_count": 4, "content_rate_avg": 4.0},
+        {"content_id_hashed": "shoe", "update_date": day, "original_price": 50.0, "selling_price": 40.0, "content_review_count": 0,
+         "content_review_wth_media_count": 0, "content_rate_count": 2, "content_rate_avg": 2.0},
+    )
+    write(
+        "content_metadata",
+        {"content_id_hashed": "dress", "attribute_type_count": 3, "merchant_count": 2, "content_creation_date": dt.datetime(2025, 5, 23), "cv_tags": "long red dress"},
+        {"content_id_hashed": "shoe", "attribute_type_count": 5, "merchant_count": 1, "content_creation_date": dt.datetime(2024, 6, 2), "cv_tags": "tired shoe"},
+    )
+    write("user_metadata", {"user_id_hashed": "ann", "user_birth_year": 2005, "user_tenure_in_days": 100, "user_gender": "female"})
+    write("content_search_log", {"content_id_hashed": "dress", "log_date": day.date(), "total_search_impression": 8, "total_search_click": 2})
+
+    tables = build_feature_tables(Sources(spark, str(tmp_path)))
+    rows = {(r.session_id, r.content_id_hashed): r for r in tables.rows.collect()}
+    assert len(rows) == 5 and "content_ctr" in tables.features and "user_cvr" not in tables.features
+
+    def check(session, product, **want):
+        got = {name: rows[session, product][name] for name in want}
+        assert got == pytest.approx(want, rel=1e-5, abs=1e-5)
+
+    # A rating of 4 is not above 4. Prices 100 and 40 lie 0.7071 sample deviations from their mean; so do the ratings.
+    check(
+        "s1", "dress", selling_price=100, original_price=200, content_review_count=10, content_rate_avg=4, attribute_type_count=3,
+        merchant_count=2, price_to_rating=25, has_reviews=1, high_rating=0, multi_merchant=1, user_age=20, hour_of_day=13, day_of_week=1,
+        price_zscore=0.5**0.5, rating_zscore=0.5**0.5, content_freshness_days=10, is_new_product=1, term_exact_word_match=1,
+        term_in_cv_tags=1, discount_pct=0.5, media_review_ratio=0.5, user_is_young=1, user_new=1, user_old=0, user_is_female=1,
+        user_is_male=0, content_ctr=0.25,
+    )
+    check(
+        "s1", "shoe", selling_price=40, price_to_rating=20, has_reviews=0, high_rating=0, multi_merchant=0, price_zscore=-(0.5**0.5),
+        rating_zscore=-(0.5**0.5), content_freshness_days=365, is_new_product=0, term_exact_word_match=0, term_in_cv_tags=1,
+        discount_pct=0.2, media_review_ratio=0, content_ctr=0.25,
+    )
+    # Nothing is known of the hat: medians of the three training rows, and 0 where none is defined.
+    check(
+        "t1", "hat", selling_price=100, original_price=200, content_review_count=10, content_rate_avg=4, attribute_type_count=3,
+        merchant_count=2, price_to_rating=25, has_reviews=0, user_age=20, hour_of_day=13, content_freshness_days=10, discount_pct=0.5,
+        media_review_ratio=0, term_in_cv_tags=0, user_is_young=0, content_ctr=0.25,
+    )
