@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.words import text_chunks, tidy
+from shelfrank.llm.words import free_memory, text_chunks, tidy
 from shelfrank.session import ship_package
 
 #: Bytes of a feature. Words are matched by their parts, since languages bend and join them.
@@ -150,8 +150,11 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column) -> Model | None:
     table = np.zeros((len(marked), len(grams)), np.float32)
     for row, at in zip(table, sample["at"].to_pylist()):
         row[at] = 1
-    clean = table[~marked]
-    fits = [fit_classifier(table[marked], clean[i::CLASSIFIERS], prior) for i in range(min(CLASSIFIERS, len(clean)))]
+    toxic_rows, clean = table[marked], table[~marked]
+    del sample, table
+    fits = [fit_classifier(toxic_rows, clean[i::CLASSIFIERS], prior) for i in range(min(CLASSIFIERS, len(clean)))]
+    del toxic_rows, clean
+    free_memory()
     return Model(grams, np.stack([w for w, _ in fits]), np.array([b for _, b in fits]))
 
 

@@ -28,6 +28,14 @@ _powers: dict[int, np.ndarray] = {}
 Batches = Iterator[pa.RecordBatch]
 
 
+def free_memory() -> None:
+    """Give memory that Arrow and NumPy no longer use back to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def tidy(run: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
     """``run``, after which a task's free memory goes back to the system.
 
@@ -36,10 +44,7 @@ def tidy(run: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
 
     def tidied(batches: Batches) -> Batches:
         yield from run(batches)
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-        if trim:
-            trim(0)
+        free_memory()
 
     return tidied
 
