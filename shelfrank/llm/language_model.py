@@ -1,16 +1,16 @@
-"""Bigram language model with interpolated modified Kneser-Ney smoothing.
+"""N-gram language model with interpolated modified Kneser-Ney smoothing.
 
-Spark counts words and word pairs by ranges of their hashes. Each range becomes
-a pair of NumPy files, sorted keys and their values, in a folder that all
-workers see. Scoring tasks map those files into memory and search them, so a
-model may be larger than a worker's memory and costs nothing to load.
+Spark counts words, and then runs of words by ranges of their hashes. Each
+range becomes a pair of NumPy files, sorted keys and their counts, in a folder
+that all workers see. Scoring tasks map those files into memory and search
+them, so a model may be larger than a worker's memory and costs nothing to load.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import urlparse
 
@@ -20,18 +20,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.toxicity import in_fold
-from shelfrank.llm.words import mix, text_chunks, word_hashes
+from shelfrank.llm.words import mix, text_chunks, tidy, word_hashes
 from shelfrank.session import new_work_path, ship_package
 
-#: Hashes of the end of a text, which counts as a token, and of the place before its first word.
-END, START = np.uint64(0x8F14E45FCEEA167A), np.uint64(0x0B4E7A0E5FE84AD3)
+#: Hash of the end of a text, which counts as a token.
+END = np.uint64(0x8F14E45FCEEA167A)
+#: Numbers of the places before a text's first word, and of words that training has not seen.
+START, UNKNOWN = np.uint64(2**64 - 1), np.uint64(2**64 - 2)
 #: Tokens that a counting task gathers before it hands its counts on.
-GATHERED = 2_000_000
+GATHERED = 1_000_000
 #: Training tokens for each range of hashes.
-RANGE_TOKENS = 2_500_000
+RANGE_TOKENS = 1_500_000
 
-COUNTS = "part int, keys binary, counts binary"
-FILES = "part int, n bigint, total bigint, ones bigint, twos bigint, threes bigint, fours bigint"
+COUNTS = "part int, words binary, counts binary"
+TOTALS = "length int, runs bigint, total bigint, ones bigint, twos bigint, threes bigint, fours bigint"
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -41,125 +43,129 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.insert(hashes, at[1:], END), at + np.arange(len(at))
 
 
-def _pair_keys(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A key for each token and the one before it.
-
-    It is a mix of two 32-bit word hashes: a bijection, so both can be read
-    back, that spreads the pairs of a frequent word over all ranges.
-    """
-    before = np.empty_like(tokens)
-    before[1:] = tokens[:-1]
-    before[bounds[:-1]] = START
-    return mix((before & ~np.uint64(0xFFFFFFFF)) | tokens >> np.uint64(32))
+def _runs(words: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
+    """A row for each token: the words before it, as far as its text goes back, and itself."""
+    columns = [words]
+    for _ in range(length - 1):
+        before = np.empty_like(words)
+        before[1:] = columns[-1][:-1]
+        before[bounds[:-1]] = START
+        columns.append(before)
+    return np.stack(columns[::-1], axis=1)
 
 
-def _unmix(x: np.ndarray) -> np.ndarray:
-    for factor in (0xC4CEB9FE1A85EC53, 0xFF51AFD7ED558CCD):
-        x = x ^ (x >> np.uint64(33))
-        x = x * np.uint64(pow(factor, -1, 1 << 64))
-    return x ^ (x >> np.uint64(33))
+def _keys(runs: np.ndarray) -> np.ndarray:
+    """64-bit hashes of rows of words."""
+    keys = mix(runs[:, 0])
+    for column in runs.T[1:]:
+        keys = mix(keys * np.uint64(3) + column)
+    return keys
 
 
-def _sum_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys and the sums of their rows of counts."""
+def _sum_up(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, their runs, and the sums of their rows of counts."""
+    keys = _keys(runs)
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
-    return keys[first], np.add.reduceat(counts[order], first, axis=0) if len(keys) else counts
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[first], runs[order[first]], np.add.reduceat(counts[order], first, axis=0) if len(keys) else counts
 
 
 def _planes(x: np.ndarray) -> bytes:
     """The numbers' first bytes, then their second bytes and so on, which compresses better."""
-    return np.ascontiguousarray(x.reshape(-1, 1).view(np.uint8).T).tobytes()
+    return np.ascontiguousarray(x.T.reshape(-1, 1).view(np.uint8).T).tobytes()
+
 
+def _numbers(data: bytes, kind: type, width: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).reshape(width, -1).T
 
-def _numbers(data: bytes, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
+def _borders(parts: int) -> np.ndarray:
+    return np.array([-(-(i << 64) // parts) for i in range(1, parts)], np.uint64)
 
-def _by_range(keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
-    """One row for each range of keys: steps between its sorted keys, and their counts."""
-    borders = np.array([-(-(i << 64) // parts) for i in range(1, parts)], np.uint64)
-    cuts = [0, *np.searchsorted(keys, borders), len(keys)]
+
+def _by_range(runs: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
+    """One row for each range of keys: its distinct runs of words and their counts."""
+    keys, runs, counts = _sum_up(runs, counts)
+    cuts = [0, *np.searchsorted(keys, _borders(parts)), len(keys)]
     rows = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
     return pa.RecordBatch.from_arrays(
         [
             pa.array([i for i, _, _ in rows], pa.int32()),
-            pa.array([_planes(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in rows], pa.binary()),
-            pa.array([_planes(counts[a:b].astype(np.uint32).ravel()) for _, a, b in rows], pa.binary()),
+            pa.array([_planes(runs[a:b]) for _, a, b in rows], pa.binary()),
+            pa.array([_planes(counts[a:b]) for _, a, b in rows], pa.binary()),
         ],
-        names=["part", "keys", "counts"],
+        names=["part", "words", "counts"],
     )
 
 
-def _count(keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray], parts: int):
+def _count(folder: str, parts: int, length: int):
+    """Count runs of ``length`` words; a length of 0 counts the hashes of single words."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = _Table(folder, parts, 0, 1) if length else None
         held, size = [], 0
         for batch in batches:
             for tokens, bounds in _tokens(batch["text"]):
-                held.append(keys_of(tokens, bounds))
+                held.append(_runs(numbers.find(tokens)[0], bounds, length) if numbers else tokens.reshape(-1, 1))
                 size += len(tokens)
                 if size >= GATHERED:
-                    yield _by_range(*np.unique(np.concatenate(held), return_counts=True), parts)
+                    yield _by_range(np.concatenate(held), np.ones((size, 1), np.int64), parts)
                     held, size = [], 0
         if held:
-            yield _by_range(*np.unique(np.concatenate(held), return_counts=True), parts)
+            yield _by_range(np.concatenate(held), np.ones((size, 1), np.int64), parts)
 
-    return run
+    return tidy(run)
 
 
-def _write(folder: str, name: str, width: int):
-    """Combine the counts of one range and write its two files."""
+def _shorter(runs: np.ndarray, counts: np.ndarray, parts: int) -> pa.Table:
+    """What distinct runs tell about the runs that are one word shorter.
+
+    Columns of counts: tokens after a run; distinct words after it seen once,
+    twice and more often; distinct words before it.
+    """
+    seen = counts > 0
+    runs, n = runs[seen], counts[seen]
+    none = np.zeros_like(n)
+    after = np.stack([n, n == 1, n == 2, n > 2, none], axis=1).astype(np.int64)
+    before = np.stack([none, none, none, none, none + 1], axis=1)
+    return pa.Table.from_batches([_by_range(runs[:, :-1], after, parts), _by_range(runs[:, 1:], before, parts)])
+
+
+def _write(folder: str, parts: int, length: int, width: int):
+    """Combine the counts of one range, write its two files, and pass on the counts of shorter runs."""
 
     def run(table: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.cumsum(_numbers(k.as_py(), np.uint64), dtype=np.uint64) for k in table["keys"]])
-        counts = np.concatenate([_numbers(c.as_py(), np.uint32).reshape(-1, width) for c in table["counts"]])
-        keys, counts = _sum_up(keys, counts)
-        part = table["part"][0].as_py()
-        for kind, values in (("keys", keys), ("counts", counts)):
-            path = f"{folder}/{name}-{kind}-{part:06d}.npy"
+        runs = np.concatenate([_numbers(w.as_py(), np.uint64, max(length, 1)) for w in table["words"]])
+        counts = np.concatenate([_numbers(c.as_py(), np.int64, width) for c in table["counts"]])
+        keys, runs, counts = _sum_up(runs, counts)
+        for kind, values in (("keys", keys), ("counts", counts.astype(np.min_scalar_type(counts.max())))):
+            path = f"{folder}/{length}-{kind}-{table['part'][0].as_py():06d}.npy"
             with open(draft := f"{path}.{uuid.uuid4().hex}", "wb") as file:
                 np.save(file, values)
             os.replace(draft, path)
-        last = counts[:, -1].astype(np.int64)
-        seen = [int((last == i).sum()) for i in (1, 2, 3, 4)]
-        row = [part, int((last > 0).sum()), int(last.sum()), *seen]
-        return pa.table([[x] for x in row], names=[c.split()[0] for c in FILES.split(", ")]).cast(
-            pa.schema([("part", pa.int32()), *((c.split()[0], pa.int64()) for c in FILES.split(", ")[1:])])
-        )
+        if length > 1:
+            return _shorter(runs, counts[:, -1], parts)
+        return table.slice(0, 0)
 
     return run
 
 
-def _store(counts: DataFrame, folder: str, name: str, width: int) -> list[int]:
-    """Write a table of counts; returns keys, sum, and keys seen once to four times, by the last count."""
-    files = counts.groupBy("part").applyInArrow(_write(folder, name, width), FILES)
-    totals = files.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in files.columns[1:])).first()
-    return [int(x) for x in totals]
-
-
-def _word_roles(folder: str):
-    """For each word of the stored pairs: its uses as a context, and the contexts that it has.
-
-    Columns: tokens after it; distinct words after it seen once, twice and more
-    often; distinct words before it.
-    """
+def _totals(folder: str, lengths: range):
+    """Of each file of counts: runs, their sum, and runs seen once to four times, by the last count."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, parts in zip(batch["part"].to_pylist(), batch["parts"].to_pylist()):
-                path = f"{folder}/pairs-keys-{part:06d}.npy"
-                if not os.path.exists(path):
-                    continue
-                pairs = _unmix(np.load(path))
-                n = np.load(path.replace("-keys-", "-counts-"))[:, 0]
-                none = np.zeros_like(n)
-                after = np.stack([n, n == 1, n == 2, n > 2, none], axis=1).astype(np.uint32)
-                before = np.stack([none, none, none, none, none + 1], axis=1)
-                high = ~np.uint64(0xFFFFFFFF)
-                keys = np.concatenate([pairs & high, pairs << np.uint64(32)])
-                yield _by_range(*_sum_up(keys, np.concatenate([after, before])), parts)
+            for part in batch["id"].to_pylist():
+                for length in lengths:
+                    path = f"{folder}/{length}-counts-{part:06d}.npy"
+                    if os.path.exists(path):
+                        last = np.load(path, mmap_mode="r")[:, -1]
+                        seen = [int((last == i).sum()) for i in (1, 2, 3, 4)]
+                        row = [length, int((last > 0).sum()), int(last.sum(dtype=np.int64)), *seen]
+                        kinds = [pa.int32(), *[pa.int64()] * 6]
+                        names = [c.split()[0] for c in TOTALS.split(", ")]
+                        yield pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)], names=names)
 
     return run
 
@@ -179,27 +185,31 @@ def discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
 
 
 class Model(NamedTuple):
-    """Where the files lie, and the totals that no file holds."""
+    """Where the files lie, and the totals that no file holds.
+
+    ``cuts`` has the discounts of runs of one word, of two words and so on;
+    ``pair_types`` counts distinct pairs, and ``backoff`` is what single words
+    leave to unknown ones.
+    """
 
     folder: str
     parts: int
     tokens: int
     words: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
+    cuts: list[np.ndarray]
     pair_types: int
     backoff: float
 
 
-def train(docs: DataFrame, folder: str | None = None) -> Model:
-    """Count the words and word pairs of all texts in ``docs`` and write the model.
+def train(docs: DataFrame, folder: str | None = None, order: int = 3) -> Model:
+    """Count the runs of up to ``order`` words of all texts in ``docs`` and write the model.
 
-    ``folder`` must be a path that all workers can open and map, on a shared
-    disk; by default it is made under ``spark.checkpoint.dir``. Null and empty
-    texts count as texts of no words. In pairs, words are told apart by 32 bits
-    of their hashes: of 100,000 words, one or two share their neighbours with
-    another. Word counts use all 64 bits.
+    ``order`` is 2 or more. ``folder`` must be a path that all workers can open
+    and map, on a shared disk; by default it is made under
+    ``spark.checkpoint.dir``. Null and empty texts count as texts of no words.
     """
+    if order < 2:
+        raise ValueError("the smoothing needs runs of two words or more")
     spark = docs.sparkSession
     ship_package(spark)
     place = urlparse(folder or new_work_path(spark, "language-model"))
@@ -210,66 +220,80 @@ def train(docs: DataFrame, folder: str | None = None) -> Model:
     n_tokens = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) / 6 + 1)).first()[0] or 0
     parts = int(n_tokens // RANGE_TOKENS) + 1
 
-    words, tokens, *_ = _store(
-        texts.mapInArrow(_count(lambda t, _: t, parts), COUNTS), place.path, "words", 1
-    )
-    _, _, *seen = _store(texts.mapInArrow(_count(_pair_keys, parts), COUNTS), place.path, "pairs", 1)
-    ranges = spark.range(0, parts, 1, parts).select(F.col("id").cast("int").alias("part"), F.lit(parts).alias("parts"))
-    types, pair_types, *roles = _store(ranges.mapInArrow(_word_roles(place.path), COUNTS), place.path, "roles", 5)
-    lower = discounts(*roles)
-    discounted = lower[1] * roles[0] + lower[2] * roles[1] + lower[3] * (types - roles[0] - roles[1])
-    backoff = discounted / pair_types if pair_types else 1.0
-    return Model(place.path, parts, tokens, words, discounts(*seen), lower, pair_types, backoff)
+    for lengths in ([0], range(order, 0, -1)):
+        rows = texts.mapInArrow(_count(place.path, parts, lengths[0]), COUNTS)
+        for length in lengths:
+            width = 1 if length in (0, order) else 5
+            rows = rows.groupBy("part").applyInArrow(_write(place.path, parts, length, width), COUNTS)
+        rows.write.format("noop").mode("overwrite").save()
+
+    files = spark.range(0, parts, 1, min(parts, 1000)).mapInArrow(_totals(place.path, range(order + 1)), TOTALS)
+    sums = {r[0]: r[1:] for r in files.groupBy("length").agg(*(F.sum(c) for c in files.columns[1:])).collect()}
+    runs, totals, *seen = zip(*(sums.get(length, (0,) * 6) for length in range(order + 1)))
+    cuts = [discounts(*(n[length] for n in seen)) for length in range(1, order + 1)]
+    ones, twos = seen[0][1], seen[1][1]
+    spare = cuts[0][1] * ones + cuts[0][2] * twos + cuts[0][3] * (runs[1] - ones - twos)
+    return Model(place.path, parts, totals[0], runs[0], cuts, totals[1], spare / totals[1] if totals[1] else 1.0)
 
 
 class _Table:
-    """The mapped files of one kind of counts."""
+    """The mapped files for runs of one length."""
 
-    def __init__(self, model: Model, name: str, width: int) -> None:
-        self.paths = [f"{model.folder}/{name}-%s-{i:06d}.npy" for i in range(model.parts)]
-        self.borders = np.array([-(-(i << 64) // model.parts) for i in range(1, model.parts)], np.uint64)
+    def __init__(self, folder: str, parts: int, length: int, width: int) -> None:
+        self.path = f"{folder}/{length}-%s-%06d.npy"
+        self.borders = _borders(parts)
         self.width = width
         self.open: dict[int, tuple[np.ndarray, np.ndarray] | None] = {}
 
-    def __call__(self, keys: np.ndarray) -> np.ndarray:
-        """A row of counts for each key; zeros for a key that is not there."""
-        wanted, back = np.unique(keys, return_inverse=True)
-        found = np.zeros((len(wanted), self.width))
+    def find(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each run, the same in every task, and its row of counts; zeros for an unknown run."""
+        wanted, back = np.unique(_keys(runs.reshape(len(runs), -1)), return_inverse=True)
+        numbers = np.full(len(wanted), UNKNOWN)
+        found = np.zeros((len(wanted), self.width), np.int64)
         cuts = [0, *np.searchsorted(wanted, self.borders), len(wanted)]
         for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+            if a == b:
+                continue
             if i not in self.open:
-                path = self.paths[i]
-                here = os.path.exists(path % "keys")
-                self.open[i] = tuple(np.load(path % k, mmap_mode="r") for k in ("keys", "counts")) if here else None
-            if a < b and self.open[i]:
+                here = os.path.exists(self.path % ("keys", i))
+                self.open[i] = tuple(np.load(self.path % (k, i), mmap_mode="r") for k in ("keys", "counts")) if here else None
+            if self.open[i]:
                 stored, counts = self.open[i]
                 at = np.minimum(np.searchsorted(stored, wanted[a:b]), len(stored) - 1)
                 same = stored[at] == wanted[a:b]
                 found[a:b][same] = counts[at[same]]
-        return found[back]
+                numbers[a:b][same] = at[same].astype(np.uint64) + np.uint64(i << 32)
+        return numbers[back], found[back]
 
 
 def _score(model: Model):
+    order = len(model.cuts)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs, roles = (_Table(model, *x) for x in (("words", 1), ("pairs", 1), ("roles", 5)))
-        high = ~np.uint64(0xFFFFFFFF)
+        words, *tables = (
+            _Table(model.folder, model.parts, length, 1 if length in (0, order) else 5) for length in range(order + 1)
+        )
+        at_start = [table.find(np.full((1, i), START))[1] for i, table in enumerate(tables[:-1], 1)]
         for batch in batches:
             out = []
             for tokens, bounds in _tokens(batch["text"]):
-                seen = words(tokens)[:, 0]
+                numbers, seen = words.find(tokens)
+                seen = seen[:, 0]
                 base = np.log10((seen + 1) / (model.tokens + model.words + 1))
-                before = np.empty_like(tokens)
-                before[1:] = tokens[:-1]
-                before[bounds[:-1]] = START
-                types = roles(tokens & high)[:, 4]
-                cut = model.word_discounts[np.minimum(types, 3).astype(int)]
-                lower = (types - cut) / max(model.pair_types, 1) + model.backoff / (model.words + 1)
-                together = pairs(_pair_keys(tokens, bounds))[:, 0]
-                after = roles(before & high)
-                total = np.maximum(after[:, 0], 1)
-                kept = (together - model.pair_discounts[np.minimum(together, 3).astype(int)]) / total
-                rest = np.where(after[:, 0] > 0, after[:, 1:4] @ model.pair_discounts[1:] / total, 1.0)
-                score = np.log10(kept + rest * lower)
+                runs = _runs(numbers, bounds, order)
+                rows = tables[0].find(numbers)[1]
+                types = rows[:, 4]
+                chance = (types - model.cuts[0][np.minimum(types, 3)]) / max(model.pair_types, 1)
+                chance += model.backoff / (model.words + 1)
+                for length, cut in enumerate(model.cuts[1:], 2):
+                    before = np.empty_like(rows)
+                    before[1:] = rows[:-1]
+                    before[bounds[:-1]] = at_start[length - 2]
+                    rows = tables[length - 1].find(runs[:, -length:])[1]
+                    n, total = rows[:, -1], np.maximum(before[:, 0], 1)
+                    smoothed = (n - cut[np.minimum(n, 3)] + before[:, 1:4] @ cut[1:] * chance) / total
+                    chance = np.where(before[:, 0] > 0, smoothed, chance)
+                score = np.log10(chance)
                 out.append([np.add.reduceat(x, bounds[:-1]) for x in (np.ones(len(tokens)), seen > 0, base, score)])
             n, known, base, score = (np.concatenate(x) for x in zip(*out)) if out else [np.empty(0)] * 4
             yield pa.RecordBatch.from_arrays(
@@ -277,7 +301,7 @@ def _score(model: Model):
                 names=["doc_id", "n_tokens", "n_known", "base_score", "score"],
             )
 
-    return run
+    return tidy(run)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

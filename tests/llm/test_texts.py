@@ -195,40 +195,54 @@ def test_permutation_hits_every_index_once():
         assert sorted(out.tolist()) == list(range(n))
 
 
-def test_language_model_matches_plain_counts(docs, empty):
-    learn = F.col("doc_id") % 7 != 2
-    model = language_model.train(docs.where(learn))
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_matches_plain_counts(docs, empty, order):
+    model = language_model.train(docs.where(F.col("doc_id") % 7 != 2), order=order)
     tokens = {i: [*split(t), None] for i, t, *_ in rows()}
     known = [t for i, t in tokens.items() if i % 7 != 2]
     count = Counter(w for t in known for w in t)
-    pairs = Counter(p for t in known for p in zip(["start", *t], t))
     n = sum(count.values())
     assert (model.tokens, model.words) == (n, len(count))
-    types, after = Counter(b for _, b in pairs), defaultdict(lambda: [0, 0, 0, 0])
-    for (a, _), c in pairs.items():
-        after[a][0] += c
-        after[a][min(c, 3)] += 1
 
-    def cuts(counts):
-        return language_model.discounts(*(sum(c == k for c in counts.values()) for k in (1, 2, 3, 4)))
-
-    of_pairs, of_types = cuts(pairs), cuts(types)
-    spare = sum(of_types[min(c, 3)] for c in types.values()) / len(pairs)
-
-    def p(a, b):
-        low = (types[b] - of_types[min(types[b], 3)]) / len(pairs) + spare / (len(count) + 1)
-        if a not in after:
+    def runs(text, length):
+        padded = ["start"] * (length - 1) + text
+        return [tuple(padded[i : i + length]) for i in range(len(text))]
+
+    seen = {order: Counter(r for t in known for r in runs(t, order))}
+    for length in range(order - 1, 0, -1):
+        seen[length] = Counter(r[1:] for r in seen[length + 1])
+    cuts = {k: language_model.discounts(*(sum(c == i for c in s.values()) for i in (1, 2, 3, 4))) for k, s in seen.items()}
+    after = defaultdict(list)
+    for s in seen.values():
+        for r, c in s.items():
+            after[r[:-1]].append(c)
+
+    def p(r):
+        low = p(r[1:]) if len(r) > 1 else 1 / (len(count) + 1)
+        if r[:-1] not in after:
             return low
-        total, c = after[a][0], pairs.get((a, b), 0)
-        return (c - of_pairs[min(c, 3)]) / total + sum(of_pairs[k] * after[a][k] for k in (1, 2, 3)) / total * low
+        c, others, cut = seen[len(r)][r], after[r[:-1]], cuts[len(r)]
+        return (c - cut[min(c, 3)] + sum(cut[min(x, 3)] for x in others) * low) / sum(others)
 
-    assert sum(p("start", b) for b in [*count, "new"]) == pytest.approx(1)
+    start = ("start",) * (order - 1)
+    assert sum(p((*start, w)) for w in [*count, "new"]) == pytest.approx(1)
     for r in language_model.score(docs, model).collect():
         text = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known) == (len(text), sum(w in count for w in text))
         assert r.base_score == pytest.approx(sum(math.log10((count[w] + 1) / (n + len(count) + 1)) for w in text))
-        assert r.score == pytest.approx(sum(math.log10(p(a, b)) for a, b in zip(["start", *text], text)))
-    assert language_model.score(docs, language_model.train(empty)).where("isnan(score)").count() == 0
+        assert r.score == pytest.approx(sum(math.log10(p(x)) for x in runs(text, order)))
+    assert language_model.score(docs, language_model.train(empty, order=order)).where("isnan(score)").count() == 0
+
+
+def test_language_model_counts_beyond_32_bits(tmp_path):
+    words = np.array([[7, 8], [7, 9]], np.uint64)
+    part = language_model._by_range(words, np.array([[6_000_000_000], [1]]), 1)
+    shorter = language_model._write(str(tmp_path), 1, 2, 1)(pa.Table.from_batches([part, part]))
+    pairs = language_model._Table(str(tmp_path), 1, 2, 1)
+    assert pairs.find(words)[1].tolist() == [[12_000_000_000], [2]]
+    language_model._write(str(tmp_path), 1, 1, 5)(shorter)
+    single = language_model._Table(str(tmp_path), 1, 1, 5)
+    assert single.find(np.array([7, 8], np.uint64))[1].tolist() == [[12_000_000_002, 0, 1, 1, 0], [0, 0, 0, 0, 1]]
 
 
 def test_toxicity_on_held_out_documents(spark, empty):
