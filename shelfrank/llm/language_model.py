@@ -1,8 +1,8 @@
 """N-gram language model with interpolated modified Kneser-Ney smoothing.
 
 Spark counts words, and then runs of words by ranges of their hashes. Each
-range becomes a pair of NumPy files, sorted keys and their counts, in a folder
-that all workers see. Scoring tasks map those files into memory and search
+range becomes a few NumPy files, sorted keys and their counts, in a folder that
+all workers see. Scoring tasks map those files into memory and search
 them, so a model may be larger than a worker's memory and costs nothing to load.
 """
 
@@ -32,7 +32,7 @@ GATHERED = 1_000_000
 #: Training tokens for each range of hashes.
 RANGE_TOKENS = 1_500_000
 
-COUNTS = "part int, words binary, counts binary"
+COUNTS = "part int, n int, words binary, counts binary"
 TOTALS = "length int, runs bigint, total bigint, ones bigint, twos bigint, threes bigint, fours bigint"
 
 
@@ -71,13 +71,15 @@ def _sum_up(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], runs[order[first]], np.add.reduceat(counts[order], first, axis=0) if len(keys) else counts
 
 
-def _planes(x: np.ndarray) -> bytes:
-    """The numbers' first bytes, then their second bytes and so on, which compresses better."""
-    return np.ascontiguousarray(x.T.reshape(-1, 1).view(np.uint8).T).tobytes()
+def _pack(x: np.ndarray) -> bytes:
+    """Columns of 64-bit numbers, compressed: first bytes together, then second bytes and so on."""
+    planes = np.ascontiguousarray(x.T).reshape(-1, 1).view(np.uint8).T
+    return pa.compress(np.ascontiguousarray(planes), codec="zstd", asbytes=True)
 
 
-def _numbers(data: bytes, kind: type, width: int) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).reshape(width, -1).T
+def _unpack(data: bytes, n: int, width: int, kind: type) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, n * width * 8, codec="zstd"), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(width, n).T
 
 
 def _borders(parts: int) -> np.ndarray:
@@ -85,18 +87,17 @@ def _borders(parts: int) -> np.ndarray:
 
 
 def _by_range(runs: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
-    """One row for each range of keys: its distinct runs of words and their counts."""
+    """One row for each range of keys: its distinct runs of words, which compress best in order, and their counts."""
     keys, runs, counts = _sum_up(runs, counts)
     cuts = [0, *np.searchsorted(keys, _borders(parts)), len(keys)]
-    rows = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([i for i, _, _ in rows], pa.int32()),
-            pa.array([_planes(runs[a:b]) for _, a, b in rows], pa.binary()),
-            pa.array([_planes(counts[a:b]) for _, a, b in rows], pa.binary()),
-        ],
-        names=["part", "words", "counts"],
-    )
+    rows = []
+    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        if a < b:
+            order = a + np.argsort(runs[a:b, 0])
+            rows.append((i, b - a, _pack(runs[order]), _pack(counts[order])))
+    columns = zip(*rows) if rows else [()] * 4
+    kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), names=["part", "n", "words", "counts"])
 
 
 def _count(folder: str, parts: int, length: int):
@@ -133,13 +134,20 @@ def _shorter(runs: np.ndarray, counts: np.ndarray, parts: int) -> pa.Table:
 
 
 def _write(folder: str, parts: int, length: int, width: int):
-    """Combine the counts of one range, write its two files, and pass on the counts of shorter runs."""
+    """Combine the counts of one range, write its files, and pass on the counts of shorter runs.
+
+    Most runs share their counts with others: a file holds each row of counts
+    once, and another one the place of each run's row in it.
+    """
 
     def run(table: pa.Table) -> pa.Table:
-        runs = np.concatenate([_numbers(w.as_py(), np.uint64, max(length, 1)) for w in table["words"]])
-        counts = np.concatenate([_numbers(c.as_py(), np.int64, width) for c in table["counts"]])
-        keys, runs, counts = _sum_up(runs, counts)
-        for kind, values in (("keys", keys), ("counts", counts.astype(np.min_scalar_type(counts.max())))):
+        sizes = table["n"].to_pylist()
+        runs = [_unpack(w.as_py(), n, max(length, 1), np.uint64) for w, n in zip(table["words"], sizes)]
+        counts = [_unpack(c.as_py(), n, width, np.int64) for c, n in zip(table["counts"], sizes)]
+        keys, runs, counts = _sum_up(np.concatenate(runs), np.concatenate(counts))
+        _, first, codes = np.unique(_keys(counts.view(np.uint64)), return_index=True, return_inverse=True)
+        codes = codes.astype(np.min_scalar_type(len(first)))
+        for kind, values in (("keys", keys), ("codes", codes), ("counts", counts[first])):
             path = f"{folder}/{length}-{kind}-{table['part'][0].as_py():06d}.npy"
             with open(draft := f"{path}.{uuid.uuid4().hex}", "wb") as file:
                 np.save(file, values)
@@ -160,9 +168,9 @@ def _totals(folder: str, lengths: range):
                 for length in lengths:
                     path = f"{folder}/{length}-counts-{part:06d}.npy"
                     if os.path.exists(path):
-                        last = np.load(path, mmap_mode="r")[:, -1]
-                        seen = [int((last == i).sum()) for i in (1, 2, 3, 4)]
-                        row = [length, int((last > 0).sum()), int(last.sum(dtype=np.int64)), *seen]
+                        last, n = np.load(path)[:, -1], np.bincount(np.load(path.replace("-counts-", "-codes-")))
+                        seen = [int(n[last == i].sum()) for i in (1, 2, 3, 4)]
+                        row = [length, int(n[last > 0].sum()), int(n @ last), *seen]
                         kinds = [pa.int32(), *[pa.int64()] * 6]
                         names = [c.split()[0] for c in TOTALS.split(", ")]
                         yield pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)], names=names)
@@ -243,7 +251,7 @@ class _Table:
         self.path = f"{folder}/{length}-%s-%06d.npy"
         self.borders = _borders(parts)
         self.width = width
-        self.open: dict[int, tuple[np.ndarray, np.ndarray] | None] = {}
+        self.open: dict[int, list[np.ndarray] | None] = {}
 
     def find(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A number for each run, the same in every task, and its row of counts; zeros for an unknown run."""
@@ -256,12 +264,13 @@ class _Table:
                 continue
             if i not in self.open:
                 here = os.path.exists(self.path % ("keys", i))
-                self.open[i] = tuple(np.load(self.path % (k, i), mmap_mode="r") for k in ("keys", "counts")) if here else None
+                kinds = ("keys", "codes", "counts")
+                self.open[i] = [np.load(self.path % (k, i), mmap_mode="r") for k in kinds] if here else None
             if self.open[i]:
-                stored, counts = self.open[i]
+                stored, codes, counts = self.open[i]
                 at = np.minimum(np.searchsorted(stored, wanted[a:b]), len(stored) - 1)
                 same = stored[at] == wanted[a:b]
-                found[a:b][same] = counts[at[same]]
+                found[a:b][same] = counts[codes[at[same]]]
                 numbers[a:b][same] = at[same].astype(np.uint64) + np.uint64(i << 32)
         return numbers[back], found[back]
 
@@ -318,10 +327,14 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def text_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Score all ``documents`` with a model of six sevenths of them."""
+    """Score all ``documents`` with a word pair model of six sevenths of them.
+
+    Pairs, since counting runs of three words takes more than five times the
+    size of the table on disk.
+    """
     docs = spark.read.parquet(f"{root}/documents.parquet")
     held_out: Column = in_fold("doc_id", 7, 2)
-    model = train(docs.where(~held_out))
+    model = train(docs.where(~held_out), order=2)
     return score(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
