@@ -44,9 +44,27 @@ def test_names_around_the_article_say_nothing_about_it():
         assert html_text.main_texts([page], model) == [want]
 
 
+def test_layouts_that_were_not_learnt_from():
+    """Made-up pages of one layout teach the trees; others mark up the same text in their own ways."""
+    body = "".join(f"<p>Sentence {i}, which is long enough to be read, and ends here. Another one follows it.</p>" for i in range(5))
+    page = "<html><body><nav><a href=/a>One</a></nav><div class=ad>Buy this.</div><article><h1>Title</h1>%s</article><footer>(c)</footer></body></html>"
+    model = html_text.learn([page % (body * (1 + i % 3)) for i in range(60)])
+    want = html_text.main_texts([page % body], model)[0]
+    assert want.count("\n") == 5 and want.startswith("Title\nSentence 0")
+    comments = "<div><b>Ann</b><p>I like it.</p></div><div><b>Bob</b><p>So do I, thank you.</p></div>"
+    others = {
+        "a word among unrelated ones": page % body.replace("<p>Sentence 2", '<section class="market-share"><p>Sentence 2').replace("<p>Sentence 3", "</section><p>Sentence 3"),
+        "a div as article": (page % body).replace("<article>", '<div class="entry-content has-cookie-recipe">').replace("</article>", "</div>"),
+        "comments within": (page % body).replace("</article>", f'<section class="discussion">{comments}</section></article>'),
+        "comments after": (page % body).replace("</article>", f'</article><ol class="comment-list">{comments}</ol>'),
+    }
+    got = {name: html_text.main_texts([html], model)[0] for name, html in others.items()}
+    assert got == dict.fromkeys(others, want)
+
+
 def test_names_are_features_of_their_own():
     page = html_text.parse('<div class="lead x"><p>One</p></div><p>Two</p>')
-    assert html_text.node_features(page, ["lead", "y"])[:, -3:-1].tolist() == [[0, 0], [1, 0], [1, 0], [0, 0]]
+    assert html_text.node_features(page, ["lead", "y"])[:, -2:].tolist() == [[0, 0], [1, 0], [1, 0], [0, 0]]
 
 
 def test_kept_nodes_have_kept_parents():
