@@ -1,10 +1,10 @@
 """LambdaRank gradients of a fixed score, as a DataFrame job.
 
-This is the gradient step of the booster written with joins and
-aggregations, for inspection and testing at any scale: candidates ranked in
-the top ``truncation`` of their session are joined against the rest of the
-session, so a session of n candidates yields at most ``truncation * n``
-pairs, and AQE can split a hot session across tasks in the join.
+This is the gradient step of the booster, for inspection and testing at any
+scale: each candidate is compared with the top ``truncation`` of its session,
+which come with it as a short list, so no row is written for a pair of which
+both are among them, and a session of n candidates has at most
+``truncation * n`` pairs.
 """
 
 from __future__ import annotations
@@ -33,63 +33,37 @@ def lambdarank_gradients(
     ``p = 1 / (1 + exp(sigma (s_i - s_j)))``: ``g`` gains ``sigma p d`` for i
     and loses it for j, ``h`` gains ``sigma^2 p (1 - p) d`` for both.
     """
-    s = F.col(score) if score else F.lit(0.0)
+    s = F.col(score).cast("double") if score else F.lit(0.0)
     base = candidates.select(SESSION, CONTENT, F.col(label).cast("double").alias("y"), s.alias("s"))
-    order = Window.partitionBy(SESSION).orderBy(F.desc("s"), F.asc(CONTENT))
-    ranked = base.withColumn("r", F.row_number().over(order))
-    by_label = Window.partitionBy(SESSION).orderBy(F.desc("y")).rowsBetween(Window.unboundedPreceding, 0)
-    upto = F.sum("c").over(by_label)
-    gain = (F.pow(F.lit(2.0), "y") - 1) * gain_between(F.col("upto") - F.col("c"), F.col("upto"), truncation)
-    ideal = (
-        base.groupBy(SESSION, "y")
-        .agg(F.count("*").alias("c"))
-        .withColumn("upto", upto)
-        .groupBy(SESSION)
-        .agg(F.sum(gain).alias("idcg"))
-    )
-    top = ranked.where(F.col("r") <= truncation).select(
-        SESSION, F.col(CONTENT).alias("a_id"), F.col("y").alias("a_y"), F.col("s").alias("a_s"), F.col("r").alias("a_r")
-    )
-    rest = ranked.select(
-        SESSION, F.col(CONTENT).alias("b_id"), F.col("y").alias("b_y"), F.col("s").alias("b_s"), F.col("r").alias("b_r")
-    )
-    pairs = (
-        top.join(rest, on=SESSION)
-        .where((F.col("b_r") > F.col("a_r")) & (F.col("a_y") != F.col("b_y")))
-        .join(ideal, on=SESSION)
-    )
-    a_better = F.col("a_y") > F.col("b_y")
-
-    def pick(a: str, b: str):
-        return F.when(a_better, F.col(a)).otherwise(F.col(b))
-
-    yi, yj = pick("a_y", "b_y"), pick("b_y", "a_y")
-    ri, rj = pick("a_r", "b_r"), pick("b_r", "a_r")
-    si, sj = pick("a_s", "b_s"), pick("b_s", "a_s")
-    d = F.abs(
-        (F.pow(F.lit(2.0), yi) - F.pow(F.lit(2.0), yj))
-        * (F.lit(1.0) / F.log2(ri + 1) - F.lit(1.0) / F.log2(rj + 1))
-    ) / F.col("idcg")
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(sigma) * (si - sj)))
-    gw = F.lit(sigma) * p * d
-    hw = F.lit(sigma * sigma) * p * (F.lit(1.0) - p) * d
-    contrib = pairs.select(
-        SESSION,
-        F.explode(
-            F.array(
-                F.struct(pick("a_id", "b_id").alias(CONTENT), gw.alias("g"), hw.alias("h")),
-                F.struct(pick("b_id", "a_id").alias(CONTENT), (-gw).alias("g"), hw.alias("h")),
-            )
-        ).alias("c"),
-    ).select(SESSION, F.col("c." + CONTENT).alias(CONTENT), "c.g", "c.h")
-    sums = contrib.groupBy(SESSION, CONTENT).agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
-    return (
-        base.select(SESSION, CONTENT)
-        .join(sums, on=[SESSION, CONTENT], how="left")
+    session = Window.partitionBy(SESSION)
+    best_first = F.row_number().over(session.orderBy(F.desc("y")))
+    gain = (F.pow(F.lit(2.0), "y") - 1) * gain_between(F.col("place") - 1, F.col("place"), truncation)
+    top = F.struct(F.col(CONTENT).alias("id"), "y", "s", "r")
+    ranked = (
+        base.withColumn("place", best_first)
+        .withColumn("gain", gain)
+        .withColumn("r", F.row_number().over(session.orderBy(F.desc("s"), F.asc(CONTENT))))
         .select(
             SESSION,
             CONTENT,
-            F.coalesce("g", F.lit(0.0)).alias("g"),
-            F.coalesce("h", F.lit(0.0)).alias("h"),
+            "y",
+            "s",
+            "r",
+            F.sum("gain").over(session).alias("idcg"),
+            F.collect_list(F.when(F.col("r") <= truncation, top)).over(session).alias("tops"),
         )
     )
+    sign = "IF(y > top.y, 1D, -1D)"
+    d = "abs((pow(2D, y) - pow(2D, top.y)) * (1 / log2(r + 1) - 1 / log2(top.r + 1))) / idcg"
+    p = f"(1 / (1 + exp({sigma}D * {sign} * (s - top.s))))"
+    pull = f"struct(top.id AS id, {sign} * {sigma}D * {p} * {d} AS g, {sigma * sigma}D * {p} * (1 - {p}) * {d} AS h)"
+    own = "aggregate(pairs, struct(0D AS g, 0D AS h), (sum, pair) -> struct(sum.g + pair.g AS g, sum.h + pair.h AS h))"
+    # A pair of two top candidates is met from both sides, any other from its lower candidate only.
+    given = f"IF(r > {truncation}, transform(pairs, pair -> struct(pair.id AS id, -pair.g AS g, pair.h AS h)), array())"
+    return (
+        ranked.withColumn("pairs", F.expr(f"transform(filter(tops, top -> top.y != y), top -> {pull})"))
+        .select(SESSION, CONTENT, F.expr(own).alias("own"), F.expr(given).alias("given"))
+        .select(SESSION, F.expr(f"inline(concat(array(struct({CONTENT} AS id, own.g AS g, own.h AS h)), given))"))
+        .groupBy(SESSION, F.col("id").alias(CONTENT))
+        .agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
+    )
