@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from shelfrank.operators.drift import distribution_gaps, value_counts
-from shelfrank.operators.history import join_past_signals
+from shelfrank.operators.history import histories, join_past_signals
 from shelfrank.operators.rollups import CONTENT_CTR
 
 
@@ -25,6 +25,15 @@ def test_rates_stop_before_the_day_of_the_search(spark):
     assert [r[2] for r in rows if r[0] == "a" and r[1].day == 1] == [None]
 
 
+def test_a_key_has_one_history(spark):
+    log = spark.createDataFrame(
+        [("a", dt.datetime(2025, 5, d), 10, d) for d in (2, 1, 2)],
+        "content_id_hashed string, log_date timestamp_ntz, total_search_impression long, total_search_click long",
+    )
+    (row,) = histories(CONTENT_CTR.keys, [(CONTENT_CTR, log)]).collect()
+    assert [(d.ts_date.day, d.content_impr, d.content_click) for d in row.history] == [(1, 10, 1), (2, 30, 5)]
+
+
 def test_distance_between_distributions(spark):
     train = spark.createDataFrame([(1.0, 5), (2.0, 5), (3.0, 5), (None, 5)], "x double, y long")
     test = spark.createDataFrame([(2.0,), (3.0,), (3.0,), (4.0,)], "x double")
