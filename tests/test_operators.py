@@ -14,6 +14,7 @@ from shelfrank.operators import joins as jn
 from shelfrank.operators import metrics as mx
 from shelfrank.operators import ranking as rk
 from shelfrank.operators.features import session_zscores
+from shelfrank.operators.gradients import lambdarank_gradients
 from shelfrank.operators.impute import approx_medians, exact_medians, fill_with, zero_fill
 from shelfrank.operators.pairs import priority_sample, session_pair_filter
 from shelfrank.operators.rollups import CONTENT_CTR, build_signal, log_rollup
@@ -278,3 +279,39 @@ def test_absent_required_column_fails(spark, tmp_path):
     users.write.parquet(str(tmp_path / "users"))
     with pytest.raises(MissingInputError):
         input_schema_report(Sources(spark, data_root("sf0.001"), {"user_metadata": str(tmp_path / "users")}))
+
+
+def test_zscores_shuffle_their_rows_once(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0)], "session_id string, x double").repartition(3, "x")
+    out = session_zscores(df, {"z": "x"})
+    assert len(out.collect()) == 3
+    assert "ReusedExchange" in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_labels_share_one_row_per_candidate(spark):
+    df = spark.createDataFrame(
+        [("a", 3.0, 0, 1), ("a", 2.0, 1, 0), ("a", 1.0, 0, 0)], "session_id string, score double, y long, z long"
+    )
+    labelled = mx.long_labels(df, ["y", "z"], "score")
+    assert labelled.count() == 3
+    found = {r.label: (r.ndcg, r.auc) for r in mx.per_session_metrics(labelled).collect()}
+    assert found["y"] == pytest.approx((0.630930, 0.5), abs=1e-6)
+    assert found["z"] == pytest.approx((1.0, 1.0))
+
+
+def test_gradients_equal_a_loop_over_pairs_without_a_join(spark):
+    rows = [("a", 0.5, 0), ("b", 0.2, 1), ("c", 0.1, 0), ("d", 0.0, 1), ("e", -1.0, 0)]
+    df = spark.createDataFrame([("s", *r) for r in rows], "session_id string, content_id_hashed string, score double, y long")
+    out = lambdarank_gradients(df, score="score", truncation=2)
+    assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
+    ideal = 1 + 1 / math.log2(3)
+    expected = {r[0]: [0.0, 0.0] for r in rows}
+    for i, (a, s_a, y_a) in enumerate(rows, 1):
+        for j, (b, s_b, y_b) in enumerate(rows, 1):
+            if y_a > y_b and min(i, j) <= 2:
+                d = abs(1 / math.log2(1 + i) - 1 / math.log2(1 + j)) / ideal
+                p = 1 / (1 + math.exp(s_a - s_b))
+                for who, sign in ((a, 1), (b, -1)):
+                    expected[who][0] += sign * p * d
+                    expected[who][1] += p * (1 - p) * d
+    assert {r.content_id_hashed: (r.g, r.h) for r in out.collect()} == {k: pytest.approx(tuple(v)) for k, v in expected.items()}
