@@ -285,7 +285,8 @@ def test_zscores_shuffle_their_rows_once(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0)], "session_id string, x double").repartition(3, "x")
     out = session_zscores(df, {"z": "x"})
     assert len(out.collect()) == 3
-    assert "ReusedExchange" in out._jdf.queryExecution().executedPlan().toString()
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
 
 
 def test_labels_share_one_row_per_candidate(spark):
