@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.operators import joins as jn
-from shelfrank.plans.feature_tables import FIXED_FEATURES, OPTIONAL_FEATURES, build_feature_tables
+from shelfrank.plans.feature_tables import FIXED_FEATURES, OPTIONAL_FEATURES, build_feature_tables, enriched_candidates
+from shelfrank.session import setting
 from shelfrank.sources import SOURCES, Sources
 from tests.conftest import data_root
 
@@ -101,3 +103,15 @@ def test_feature_values_worked_by_hand(spark, tmp_path):
         merchant_count=2, price_to_rating=25, has_reviews=0, user_age=20, hour_of_day=13, content_freshness_days=10, discount_pct=0.5,
         media_review_ratio=0, term_in_cv_tags=0, user_is_young=0, content_ctr=0.25,
     )
+
+
+def test_candidates_are_not_shuffled_by_pairs_of_keys(spark):
+    """Tables by product and term, day or user are joined to candidates that are dealt out by product."""
+    src = Sources(spark, data_root("sf0.001"))
+    rows = enriched_candidates(src, src.load("train_sessions").withColumn("split", F.lit("train")))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), setting(
+        spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"
+    ):
+        plan = rows.select("session_id", *FIXED_FEATURES, *OPTIONAL_FEATURES)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(content_id_hashed#\d+, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(content_id_hashed#\d+, \w+#", plan)
