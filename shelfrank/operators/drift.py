@@ -11,18 +11,20 @@ from pyspark.sql.window import Window
 from shelfrank.session import materialize
 
 
-def value_counts(train: DataFrame, test: DataFrame, signals: Sequence[str]) -> DataFrame:
+def value_counts(train: DataFrame, test: DataFrame, signals: Sequence[str], times: str | None = None) -> DataFrame:
     """``signal``, ``value`` and how many rows of either side have it, nulls too.
 
-    A column that a side lacks counts as null.
+    A column that a side lacks counts as null. A row stands for as many as its
+    column ``times`` says, if one is named.
     """
     sides = []
     for rows, is_test in ((train, False), (test, True)):
         cols = [(F.col(c) if c in rows.columns else F.lit(None)).cast("double").alias(c) for c in signals]
-        long = rows.select(*cols).unpivot([], list(signals), "signal", "value")
+        n = F.lit(1) if times is None else F.col(times)
+        long = rows.select(n.cast("bigint").alias("n"), *cols).unpivot(["n"], list(signals), "signal", "value")
         sides.append(long.withColumn("is_test", F.lit(is_test)))
     return sides[0].union(sides[1]).groupBy("signal", "value").agg(
-        F.count_if(~F.col("is_test")).alias("train"), F.count_if("is_test").alias("test")
+        F.sum(F.expr("IF(is_test, 0, n)")).alias("train"), F.sum(F.expr("IF(is_test, n, 0)")).alias("test")
     )
 
 

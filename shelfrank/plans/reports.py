@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.drift import distribution_gaps, value_counts
 from shelfrank.operators.joins import join_same_day_price, join_signals
 from shelfrank.plans.common import content_signals, open_sources
+from shelfrank.sources import Sources
 from shelfrank.sources.schemas import CONTENT, SESSION, TERM, USER
 
 #: Columns of the price snapshots that a ranker reads as they are.
@@ -56,6 +57,23 @@ def search_term_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def signal_counts(src: Sources) -> DataFrame:
+    """How many training and test candidates have each value of each signal.
+
+    Rates are looked up once for each of their keys, which stands for all
+    candidates that share it.
+    """
+    rates = content_signals(src)
+    sides = [src.load("train_sessions"), src.load("test_sessions")]
+    counts = value_counts(*[join_same_day_price(side, src.load("content_prices")) for side in sides], PRICE_SIGNALS)
+    for keys in dict.fromkeys(tuple(keys) for _, keys, _ in rates):
+        same = [rate for rate in rates if tuple(rate[1]) == keys]
+        names = [c for _, _, cols in same for c in cols]
+        grouped = [side.groupBy(*keys).agg(F.count("*").alias("candidates")) for side in sides]
+        counts = counts.union(value_counts(*[join_signals(side, same) for side in grouped], names, "candidates"))
+    return counts
+
+
 def signal_drift(spark: SparkSession, root: str) -> DataFrame:
     """How far each ranking signal of the test candidates lies from that of training.
 
@@ -64,10 +82,4 @@ def signal_drift(spark: SparkSession, root: str) -> DataFrame:
     candidate with two price snapshots on its day counts twice for prices. The
     rates of an absent log are null throughout.
     """
-    src = open_sources(spark, root)
-    rates = content_signals(src)
-    names = [c for _, _, cols in rates for c in cols]
-    sides = [src.load("train_sessions"), src.load("test_sessions")]
-    by_log = value_counts(*[join_signals(side, rates) for side in sides], names)
-    by_price = value_counts(*[join_same_day_price(side, src.load("content_prices")) for side in sides], PRICE_SIGNALS)
-    return distribution_gaps(by_log.union(by_price))
+    return distribution_gaps(signal_counts(open_sources(spark, root)))

@@ -7,6 +7,9 @@ import datetime as dt
 from shelfrank.operators.drift import distribution_gaps, value_counts
 from shelfrank.operators.history import histories, join_past_signals
 from shelfrank.operators.rollups import CONTENT_CTR
+from shelfrank.plans.reports import signal_counts
+from shelfrank.sources import Sources
+from tests.conftest import data_root
 
 
 def test_rates_stop_before_the_day_of_the_search(spark):
@@ -43,3 +46,16 @@ def test_distance_between_distributions(spark):
     assert rows["y"].ks is None and rows["y"].test_null_share == 1.0
     swapped = {r.signal: r.ks for r in distribution_gaps(value_counts(test, train, ["x", "y"])).collect()}
     assert abs(swapped["x"] - rows["x"].ks) < 1e-9
+
+
+def test_a_row_can_stand_for_several(spark):
+    once = spark.createDataFrame([(1.0, 2), (2.0, 1), (None, 3)], "x double, times long")
+    each = spark.createDataFrame([(1.0,), (1.0,), (2.0,), (None,), (None,), (None,)], "x double")
+    found = [sorted(map(str, value_counts(*sides).collect())) for sides in ((once, once, ["x"], "times"), (each, each, ["x"]))]
+    assert found[0] == found[1]
+
+
+def test_drift_looks_rates_up_once_for_each_key(spark):
+    """Candidates of either side are counted by each of the four keys before their rates are joined."""
+    plan = signal_counts(Sources(spark, data_root("sf0.001")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("AS candidates#") == 8
