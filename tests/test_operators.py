@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import numpy as np
 import pytest
@@ -316,3 +317,11 @@ def test_gradients_equal_a_loop_over_pairs_without_a_join(spark):
                     expected[who][0] += sign * p * d
                     expected[who][1] += p * (1 - p) * d
     assert {r.content_id_hashed: (r.g, r.h) for r in out.collect()} == {k: pytest.approx(tuple(v)) for k, v in expected.items()}
+
+
+def test_labels_are_taken_apart_by_combination(spark):
+    """The ideal order reads a session's few combinations of labels, and scores are ranked where the session was dealt to."""
+    df = spark.createDataFrame([("a", 3.0, 0, 1), ("a", 2.0, 1, 0)], "session_id string, score double, y long, z long")
+    plan = mx.per_session_metrics(mx.long_labels(df, ["y", "z"], "score"))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(session_id" in plan and not re.search(r"hashpartitioning\(session_id#\d+, score", plan)
+    assert not re.search(r"hashpartitioning\(label", plan)
