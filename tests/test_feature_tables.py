@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.operators import joins as jn
+from shelfrank.plans import feature_tables
 from shelfrank.plans.feature_tables import FIXED_FEATURES, OPTIONAL_FEATURES, build_feature_tables, enriched_candidates
-from shelfrank.session import setting
+from shelfrank.session import materialize, setting
 from shelfrank.sources import SOURCES, Sources
 from tests.conftest import data_root
 
@@ -115,3 +116,17 @@ def test_candidates_are_not_shuffled_by_pairs_of_keys(spark):
         plan = rows.select("session_id", *FIXED_FEATURES, *OPTIONAL_FEATURES)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(content_id_hashed#\d+, \d+\)", plan)
     assert not re.search(r"hashpartitioning\(content_id_hashed#\d+, \w+#", plan)
+
+
+def test_candidates_are_written_between_their_shuffles(spark, monkeypatch):
+    """No write holds the candidates' shuffle by product and the one by session at once."""
+    keys = []
+
+    def write(rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        keys.append(set(re.findall(r"hashpartitioning\((\w+)#", plan)) & {"content_id_hashed", "session_id"})
+        return materialize(rows)
+
+    monkeypatch.setattr(feature_tables, "materialize", write)
+    build_feature_tables(Sources(spark, data_root("sf0.001")))
+    assert keys == [{"content_id_hashed"}, {"session_id"}]
