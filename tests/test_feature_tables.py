@@ -119,14 +119,21 @@ def test_candidates_are_not_shuffled_by_pairs_of_keys(spark):
 
 
 def test_candidates_are_written_between_their_shuffles(spark, monkeypatch):
-    """No write holds the candidates' shuffle by product and the one by session at once."""
-    keys = []
+    """No write holds the candidates' shuffle by product and the one by session at once, and each deletes its own."""
+    keys, left = [], []
+
+    def shuffle_files():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {f for f in disk.getAllFiles().mkString("|").split("|") if "/shuffle_" in f}
 
     def write(rows):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         keys.append(set(re.findall(r"hashpartitioning\((\w+)#", plan)) & {"content_id_hashed", "session_id"})
-        return materialize(rows)
+        before = shuffle_files()
+        table = materialize(rows)
+        left.append(shuffle_files() - before)
+        return table
 
     monkeypatch.setattr(feature_tables, "materialize", write)
     build_feature_tables(Sources(spark, data_root("sf0.001")))
-    assert keys == [{"content_id_hashed"}, {"session_id"}]
+    assert keys == [{"content_id_hashed"}, {"session_id"}] and left == [set(), set()]
